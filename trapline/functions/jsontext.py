@@ -26,9 +26,25 @@ def object_fields_array(text: Column) -> Column:
     return F.from_json(_wrapped(text), "array<map<string,string>>", _STRICT)
 
 
+def last_wins(m: Column) -> Column:
+    """Drop earlier entries of repeated keys, keeping the last, as Python's ``json`` does.
+
+    The JSON reader keeps every entry of a repeated key and lookups find the
+    first, so maps with repeats are rebuilt; maps without repeats pass as they are.
+    """
+    keys = F.map_keys(m)
+    n = F.size(keys)
+    entries = F.map_entries(m)
+    last_only = F.filter(
+        entries,
+        lambda e, i: (n - F.array_position(F.reverse(keys), e["key"])) == i,
+    )
+    return F.when(F.size(F.array_distinct(keys)) == n, m).otherwise(F.map_from_entries(last_only))
+
+
 def single(arr: Column) -> Column:
-    """The only element of an array of one, else null."""
-    return F.when(F.size(arr) == 1, arr.getItem(0))
+    """The only element of an array of one (a map, repeated keys resolved), else null."""
+    return F.when(F.size(arr) == 1, last_wins(arr.getItem(0)))
 
 
 def object_fields(text: Column) -> Column:

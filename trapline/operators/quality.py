@@ -16,7 +16,7 @@ def log_quality(lines: DataFrame) -> DataFrame:
     day.  Copies are rows beyond the first of each ``(file_path, line_no)``.
     """
     located = with_location(lines)
-    late = F.col("shipped_at") > F.timestampadd("DAY", F.lit(2), F.col("day").cast("timestamp_ntz"))
+    late = F.col("shipped_at") > F.timestamp_add("DAY", F.lit(2), F.col("day").cast("timestamp_ntz"))
     per_line = located.groupBy("sensor", "day", "file_path", "line_no").agg(
         F.max_by("value", "shipped_at").alias("value"),
         F.count(F.lit(1)).alias("_rows"),

@@ -75,3 +75,48 @@ def payload_scan_report(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_payloads(spark: SparkSession, base: str) -> DataFrame:
     return payloads.duplicate_payloads(files(spark, base))
+
+
+# Reference SQL over the stored tables, for checking the jobs above.
+UPLOAD_FILES_SQL = r"""
+SELECT path,
+       regexp_extract(path, '^([^/]+)/uploads/([^/]+)$', 1) AS sensor,
+       regexp_extract(path, '^([^/]+)/uploads/([^/]+)$', 2) AS filename,
+       octet_length(content) AS length,
+       content
+FROM payload_files
+WHERE regexp_matches(path, '^([^/]+)/uploads/([^/]+)$')
+"""
+
+FILE_DIGESTS_SQL = r"""
+WITH files AS (
+  SELECT path, content FROM payload_files WHERE regexp_matches(path, '^([^/]+)/uploads/([^/]+)$')
+)
+SELECT path, 'md5' AS algorithm, 0 AS position, md5(content) AS digest FROM files
+UNION ALL SELECT path, 'sha256', 1, sha256(content) FROM files
+UNION ALL SELECT path, 'sha1', 2, sha1(content) FROM files
+"""
+
+IDENTICAL_FILES_SQL = r"""
+WITH files AS (
+  SELECT regexp_extract(path, '^([^/]+)/uploads/([^/]+)$', 1) AS sensor,
+         regexp_extract(path, '^([^/]+)/uploads/([^/]+)$', 2) AS filename,
+         octet_length(content) AS length, sha256(content) AS digest
+  FROM payload_files WHERE regexp_matches(path, '^([^/]+)/uploads/([^/]+)$')
+)
+SELECT digest, count(*) AS files, count(DISTINCT sensor) AS sensors, max(length) AS length,
+       list_sort(list_distinct(list(filename))) AS names
+FROM files GROUP BY digest
+"""
+
+DIGEST_REPORTS_SQL = r"""
+WITH files AS (
+  SELECT content FROM payload_files WHERE regexp_matches(path, '^([^/]+)/uploads/([^/]+)$')
+), digests AS (
+  SELECT md5(content) AS digest FROM files
+  UNION SELECT sha256(content) FROM files
+  UNION SELECT sha1(content) FROM files
+)
+SELECT d.digest, CASE WHEN h.http_status = 200 THEN h.body END AS report
+FROM digests d LEFT JOIN hash_intel h ON h.digest = d.digest
+"""
