@@ -59,18 +59,29 @@ def archive_logs(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _enriched(spark: SparkSession, base: str) -> DataFrame:
-    return enrichment.enrich_distinct_ips_job(spark, base)
+def _with_countries(spark: SparkSession, base: str, build, name: str) -> DataFrame:
+    """Parse all decoys once, enrich their addresses from the same events, store the result."""
+    unified = profiles.unified_events(decoy_events(spark, base), cowrie_events(spark, base)).persist()
+    try:
+        addresses = unified.select("route", "ip").distinct()
+        enriched, _ = enrichment.enrich_addresses(
+            addresses, read_table(spark, base, "ip_cache"), enrichment.service_lookup(spark, base)
+        )
+        path = new_output_dir(spark, name)
+        build(unified, enriched).write.parquet(path)
+    finally:
+        unified.unpersist()
+    return spark.read.parquet(path)
 
 
 def attacker_profiles(spark: SparkSession, base: str) -> DataFrame:
-    unified = profiles.unified_events(decoy_events(spark, base), cowrie_events(spark, base))
-    return profiles.attacker_profiles(unified, _enriched(spark, base).select("ip", "country"))
+    return _with_countries(
+        spark, base, lambda u, e: profiles.attacker_profiles(u, e.select("ip", "country")), "attacker_profiles"
+    )
 
 
 def country_event_counts(spark: SparkSession, base: str) -> DataFrame:
-    unified = profiles.unified_events(decoy_events(spark, base), cowrie_events(spark, base))
-    return profiles.country_event_counts(unified, _enriched(spark, base))
+    return _with_countries(spark, base, profiles.country_event_counts, "country_event_counts")
 
 
 def top_credential_pairs(spark: SparkSession, base: str) -> DataFrame:
