@@ -119,7 +119,7 @@ def approx_top_values(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_top_values(pairs)
 
 
-# Reference SQL over the stored tables, for checking the jobs above.
+# Expected results as SQL over the stored tables, for checking the jobs above.
 ARCHIVED_LOG_FILES_SQL = r"""
 WITH f AS (
   SELECT split_part(path, '/', 1) AS host,

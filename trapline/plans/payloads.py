@@ -77,7 +77,7 @@ def duplicate_payloads(spark: SparkSession, base: str) -> DataFrame:
     return payloads.duplicate_payloads(files(spark, base))
 
 
-# Reference SQL over the stored tables, for checking the jobs above.
+# Expected results as SQL over the stored tables, for checking the jobs above.
 UPLOAD_FILES_SQL = r"""
 SELECT path,
        regexp_extract(path, '^([^/]+)/uploads/([^/]+)$', 1) AS sensor,
