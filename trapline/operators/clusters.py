@@ -1,11 +1,9 @@
 """Campaigns: addresses linked by trying the same rare credential pair.
 
-A pair is rare when at most ``k`` distinct addresses tried it.  Addresses and
-rare pairs form a bipartite graph; its connected components are found by
-min-label propagation: each pair takes the smallest label of its addresses,
-each address the smallest label of its pairs, until nothing changes.  No
-address pairs are ever listed.  Each round is checkpointed, so lineage stays
-short and a lost executor recomputes one round at most.
+A pair is rare when at most ``k`` distinct addresses tried it.  Each rare pair
+links its addresses to the smallest of them, which gives at most ``k - 1``
+edges per pair; the campaigns are the connected components of those edges,
+however long the chains between addresses are.
 """
 
 from __future__ import annotations
@@ -13,34 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trapline.session import shared_dir
+from trapline.operators.components import connected_components
+from trapline.session import stored
 
 RARE_MAX_ADDRESSES = 5
-MAX_ROUNDS = 100
 
 
 def credential_clusters(attempts: DataFrame, k: int = RARE_MAX_ADDRESSES) -> DataFrame:
     """``ip, cluster, size, pairs`` for every address with an attempt."""
-    shared_dir(attempts.sparkSession)
-    a = attempts.filter(F.col("ip").isNotNull()).select("ip", "username", "password").distinct()
-    a = a.withColumn("pair", F.struct("username", "password")).select("ip", "pair").checkpoint()
-    rare = a.groupBy("pair").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") <= k).select("pair")
-    edges = a.join(rare, "pair").checkpoint()
-    labels = a.select("ip").distinct().withColumn("label", F.col("ip")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        pair_label = edges.join(labels, "ip").groupBy("pair").agg(F.min("label").alias("plabel"))
-        via = edges.join(pair_label, "pair").groupBy("ip").agg(F.min("plabel").alias("nlabel"))
-        new = labels.join(via, "ip", "left").select(
-            "ip", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "ip").filter(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    pairs = edges.join(labels, "ip").groupBy("label").agg(F.count_distinct("pair").alias("pairs"))
+    tried = attempts.filter(F.col("ip").isNotNull()).select("ip", F.struct("username", "password").alias("pair"))
+    tried = stored(tried.distinct(), "address_pairs")
+    rare = tried.groupBy("pair").agg(F.count(F.lit(1)).alias("_n"), F.min("ip").alias("first_ip"))
+    links = tried.join(rare.filter(F.col("_n") <= k), "pair").select("ip", "pair", "first_ip")
+    found = connected_components(links, "ip", "first_ip").select(F.col("node").alias("ip"), "component")
+    labels = tried.select("ip").distinct().join(found, "ip", "left")
+    labels = labels.select("ip", F.coalesce("component", "ip").alias("cluster"))
+    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    pairs = links.join(labels, "ip").groupBy("cluster").agg(F.count_distinct("pair").alias("pairs"))
     return (
-        labels.join(sizes, "label")
-        .join(pairs, "label", "left")
-        .select("ip", F.col("label").alias("cluster"), "size", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"))
+        labels.join(sizes, "cluster")
+        .join(pairs, "cluster", "left")
+        .select("ip", "cluster", "size", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"))
     )
