@@ -12,10 +12,10 @@ prefix gets longer and a candidate has to share more of it before the two sets
 are compared.
 
 Most shingles occur in one class only.  They are removed first, and with them
-every class that has too few shared shingles to be similar to any other.  Large
-groups of near copies are merged by comparing each member with one pivot, so
-their pairs are never listed; only pairs of classes that are still apart and
-share enough of their prefixes are compared one by one.
+every class that has too few shared shingles to be similar to any other.  Near
+copies are first merged by comparing each class with one pivot.  Classes that are
+still apart and share enough of their prefixes are then compared, one by one or,
+where very many of them share a passage, in blocks; their pairs are never listed.
 """
 
 from __future__ import annotations
@@ -24,12 +24,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapline.llm.tables import read
 from trapline.llm.words import distinct, mix, shingle_sets
 from trapline.operators.components import connected_components
+from trapline.operators.ranking import rank_within
 from trapline.session import stored
 
 WORDS = 5
@@ -41,6 +42,9 @@ HASH_BYTES = 6
 #: Values of ``l`` to choose from, and what comparing two sets costs against reading one list entry.
 PREFIX_STEPS = (1, 2, 4, 8, 16)
 COMPARE_COST = 30
+#: Lists of more sets are compared in blocks of so many sets.
+LONG_LIST = 64
+BLOCK_SETS = 500
 
 
 def _set_key(shingles: np.ndarray) -> int:
@@ -123,10 +127,11 @@ def _least_overlap(size: Column, percent: int) -> Column:
 
 
 def _candidates(shared: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """``set_key, n, shingles, least, prefix`` for the sets that may be similar to another one.
+    """``set_key, n, shingles, least, prefix, common`` for the sets that may be similar to another one.
 
     ``shingles`` are the shared ones from rare to common; the first ``prefix``
     of them are looked up, and ``least`` of those must be met by a similar set.
+    ``common`` tells how common the shingles are on average.
     """
     entries = F.sort_array(F.collect_list(F.struct("sets", "shingle")))
     sets = shared.groupBy("set_key").agg(entries.alias("entries")).join(sizes, "set_key")
@@ -140,8 +145,9 @@ def _candidates(shared: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
         return F.when(F.col("overlap") >= least, F.struct((lists * (1 + COMPARE_COST / least)).alias("cost"), F.lit(least).alias("least")))
 
     chosen = F.least(cost(PREFIX_STEPS[0]), *[F.coalesce(cost(k), cost(PREFIX_STEPS[0])) for k in PREFIX_STEPS[1:]])["least"]
-    return sets.withColumn("least", chosen).select(
-        "set_key", "n", F.col("entries.shingle").alias("shingles"), "least", (F.col("first") + F.col("least")).alias("prefix")
+    common = F.aggregate("entries", F.lit(0.0), lambda a, e: a + F.ln(e["sets"])) / F.col("n")
+    return sets.withColumn("least", chosen).withColumn("common", common).select(
+        "set_key", "n", F.col("entries.shingle").alias("shingles"), "least", (F.col("first") + F.col("least")).alias("prefix"), "common"
     )
 
 
@@ -154,68 +160,106 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").filter(enough).select("a", "b")
 
 
-def _with_components(prefixes: DataFrame, links: DataFrame | None) -> DataFrame:
-    if links is None:
-        return prefixes.withColumn("component", F.col("set_key"))
-    found = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
-    return prefixes.join(found, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+def _pivot_links(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links found by comparing each set with one other: the pivot that most of its lists name.
 
-
-def _lists_apart(prefixes: DataFrame) -> DataFrame:
-    """For each shingle that several components share, its most frequent component, a pivot there, and the costs."""
-    per_component = prefixes.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("m"), F.min("set_key").alias("pivot"))
-    top = F.max(F.struct("m", "component", "pivot"))
-    return (
-        per_component.groupBy("shingle")
-        .agg(top.alias("top"), F.sum("m").alias("m"), F.count(F.lit(1)).alias("components"))
-        .filter(F.col("components") > 1)
-        .select("shingle", F.col("top.component").alias("main"), "top.pivot", ((F.col("m") - F.col("top.m")) * F.col("m")).alias("cost"))
+    A list names the set whose shingles are the most common, as that is the one
+    closest to the middle of a group of near copies.
+    """
+    pivots = prefixes.groupBy("shingle").agg(F.max(F.struct("common", "set_key")).alias("top"), F.count(F.lit(1)).alias("m"))
+    pivots = pivots.filter(F.col("m") > 1).select("shingle", F.col("top.set_key").alias("b"))
+    met = prefixes.join(pivots, "shingle").filter(F.col("set_key") != F.col("b"))
+    met = met.groupBy(F.col("set_key").alias("a"), "b").agg(F.count(F.lit(1)).alias("m"))
+    return _similar(met.groupBy("a").agg(F.max_by("b", F.struct("m", "b")).alias("b")), sets, percent)
+
+
+def _links_of_short_lists(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between sets of different components that share enough entries of lists of at most ``LONG_LIST`` sets."""
+    side = [F.col(c) for c in ("set_key", "n", "least", "component")]
+    x = entries.select("shingle", *[c.alias(f"{name}a") for c, name in zip(side, "knlc")])
+    y = entries.select("shingle", *[c.alias(f"{name}b") for c, name in zip(side, "knlc")])
+    near = (F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent)
+    pairs = x.join(y, "shingle").filter((F.col("ka") < F.col("kb")) & (F.col("ca") != F.col("cb")) & near)
+    pairs = pairs.groupBy(F.col("ka").alias("a"), F.col("kb").alias("b")).agg(
+        F.count(F.lit(1)).alias("m"), F.min(F.least("la", "lb")).alias("least")
     )
+    return _similar(pairs.filter(F.col("m") >= F.col("least")).select("a", "b"), sets, percent)
+
+
+def _compare_blocks(percent: int):
+    """Compare all sets of two blocks; each set found similar to others is linked to one of its component."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        keys = table["set_key"].to_numpy()
+        shingles = table["shingles"].combine_chunks()
+        sizes, lengths = table["n"].to_numpy(), np.diff(shingles.offsets.to_numpy())
+        _, column, sets = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        owner, several = np.repeat(np.arange(len(keys)), lengths), sets[column] > 1
+        owner, column = owner[several], (np.cumsum(sets > 1) - 1)[column[several]]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        both = np.zeros((len(keys), len(keys)), np.float32)
+        for first in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            part = slice(*np.searchsorted(column, [first, first + 4096]))
+            has = np.zeros((len(keys), 4096), np.float32)
+            has[owner[part], column[part] - first] = 1
+            both += has @ has.T
+        linked = both * (100 + percent) >= (sizes[:, None] + sizes) * percent
+        a, b, left = [], [], np.ones(len(keys), bool)
+        while left.any():
+            root = int(np.argmax(left))
+            new = np.array([root])
+            left[root] = False
+            while len(new):
+                new = np.flatnonzero(linked[new].any(0) & left)
+                left[new] = False
+                a += keys[new].tolist()
+                b += [keys[root]] * len(new)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return compare
+
+
+def _links_of_long_lists(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the sets that meet in lists of more than ``LONG_LIST`` sets.
+
+    Such sets share most of their text without being similar enough to be merged
+    yet.  Listing their pairs would take far more rows than there are sets, so
+    they are compared in blocks, each pair of blocks in a task of its own.
+    """
+    firsts = entries.groupBy("shingle").agg(F.min("set_key").alias("first"))
+    groups = connected_components(entries.join(firsts, "shingle").select("set_key", "first"), "set_key", "first")
+    groups = groups.select(F.col("node").alias("set_key"), F.col("component").alias("group"))
+    member = entries.select("set_key", "n", "component").distinct().join(groups, "set_key")
+    ranked = rank_within(member, ["group"], [F.col("component"), F.col("n"), F.col("set_key")])
+    blocks = stored(ranked.withColumn("block", F.floor((F.col("rank") - 1) / BLOCK_SETS)).drop("rank"), "set_blocks")
+    spans = blocks.groupBy("group", "block").agg(*[f(c).alias(f"{name}_{c}") for c in ("n", "component") for f, name in ((F.min, "min"), (F.max, "max"))])
+    x, y = spans.alias("x"), spans.alias("y")
+    near = (F.col("x.max_n") * 100 >= F.col("y.min_n") * percent) & (F.col("y.max_n") * 100 >= F.col("x.min_n") * percent)
+    merged = F.least("x.min_component", "y.min_component") == F.greatest("x.max_component", "y.max_component")
+    tasks = x.join(y, F.col("x.group") == F.col("y.group")).filter((F.col("x.block") <= F.col("y.block")) & near & ~merged)
+    tasks = tasks.select("x.group", F.col("x.block").alias("i"), F.col("y.block").alias("j"))
+    tasks = tasks.withColumn("block", F.explode(F.array_distinct(F.array("i", "j"))))
+    rows = blocks.select("set_key", "group", "block").join(tasks, ["group", "block"]).join(sets.select("set_key", "n", "shingles"), "set_key")
+    return rows.groupBy("group", "i", "j").applyInArrow(_compare_blocks(percent), "a long, b long")
 
 
 def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Links ``a, b`` between sets whose components are those of all similar pairs."""
-    prefixes = stored(
-        sets.select("set_key", "n", "least", F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle")), "prefixes"
-    )
-    entries = prefixes.count()
-    links, found = None, 0
-    while True:
-        now = stored(_with_components(prefixes, links), "prefix_components")
-        lists = stored(_lists_apart(now), "shared_lists")
-        cost = lists.agg(F.sum("cost")).first()[0] or 0
-        if cost <= 4 * entries:
-            break
-        # Compare each set outside a list's main component with the pivot that it meets most often.
-        met = now.join(lists, "shingle").filter(F.col("component") != F.col("main"))
-        met = met.groupBy(F.col("set_key").alias("a"), F.col("pivot").alias("b")).agg(F.count(F.lit(1)).alias("m"))
-        best = met.groupBy("a").agg(F.max_by("b", F.struct("m", "b")).alias("b"))
-        new = stored(_similar(best, sets, percent), "pivot_links")
-        added = new.count()
-        if added:
-            links = new if links is None else links.union(new)
-        if added * 100 <= found or not added:
-            if added:
-                now = stored(_with_components(prefixes, links), "prefix_components")
-                lists = stored(_lists_apart(now), "shared_lists")
-            break
-        found += added
-    # Of two sets in different components, at least one is outside the main one.
-    there = now.join(lists.select("shingle", "main"), "shingle")
-    x = there.filter(F.col("component") != F.col("main")).select(
-        "shingle", F.col("set_key").alias("a"), F.col("n").alias("na"), F.col("least").alias("la"), F.col("component").alias("ca")
-    )
-    y = there.select(
-        "shingle", F.col("set_key").alias("b"), F.col("n").alias("nb"), F.col("least").alias("lb"), F.col("component").alias("cb"), "main"
-    )
-    near = (F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent)
-    apart = (F.col("ca") != F.col("cb")) & ((F.col("cb") == F.col("main")) | (F.col("a") < F.col("b")))
-    pairs = x.join(y, "shingle").filter(near & apart)
-    pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
-        F.count(F.lit(1)).alias("m"), F.min(F.least("la", "lb")).alias("least")
+    """Links ``a, b`` between sets; their components are those of all similar pairs."""
+    prefix = F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle")
+    prefixes = stored(sets.select("set_key", "n", "least", "common", prefix), "prefixes")
+    links = stored(_pivot_links(prefixes, sets, percent), "pivot_links")
+    merged = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
+    entries = prefixes.join(merged, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    lists = entries.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("m"), F.min("component").alias("lowest"), F.max("component").alias("highest")
     )
-    rest = _similar(pairs.filter(F.col("m") >= F.col("least")).select("a", "b"), sets, percent)
-    return stored(rest if links is None else links.union(rest), "similar_sets")
+    # Lists within one component have nothing left to link.
+    lists = lists.filter(F.col("lowest") != F.col("highest")).select("shingle", (F.col("m") > LONG_LIST).alias("long"))
+    entries = stored(entries.join(lists, "shingle"), "prefix_entries")
+    short = _links_of_short_lists(entries.filter(~F.col("long")), sets, percent)
+    long = _links_of_long_lists(entries.filter("long"), sets, percent)
+    return stored(links.union(short).union(long), "similar_sets")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
