@@ -48,8 +48,9 @@ def _first_powers(base: int, n: int) -> np.ndarray:
     return _powers(base, CHUNK_BYTES)[:n] if n <= CHUNK_BYTES else _powers.__wrapped__(base, n)
 
 
-def _hash_chunk(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_chunk(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray, heads: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of the texts between ``bounds``, and where each text's words begin in them."""
+    each = 1 + len(heads)
     n = len(data)
     if not n:
         return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
@@ -64,16 +65,22 @@ def _hash_chunk(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> tu
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum((LOWER[data].astype(np.uint64) + np.uint64(1)) * _first_powers(BASE, n), out=total[1:])
+    begins = np.searchsorted(starts, bounds)
+    if heads:
+        ends = np.stack([ends, *(np.minimum(ends, starts + k) for k in heads)], 1).ravel()
+        starts = np.repeat(starts, each)
     value = (total[ends] - total[starts]) * _first_powers(INVERSE, n)[starts]
-    hashes = mix(value + (ends - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, bounds)
+    return mix(value + (ends - starts).astype(np.uint64)), begins * each
 
 
-def word_hashes(texts: pa.Array, in_word: np.ndarray = NOT_SPACE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def word_hashes(
+    texts: pa.Array, in_word: np.ndarray = NOT_SPACE, heads: tuple[int, ...] = ()
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(first, hashes, begins)`` for runs of consecutive texts.
 
     The words of text ``first + i`` have the hashes ``hashes[begins[i]:begins[i + 1]]``;
-    null texts have none.
+    null texts have none.  Each word is followed by its first bytes, once for each
+    length in ``heads``.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
@@ -83,7 +90,7 @@ def word_hashes(texts: pa.Array, in_word: np.ndarray = NOT_SPACE) -> Iterator[tu
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
         bounds = offsets[first : last + 1]
-        yield first, *_hash_chunk(data[bounds[0] : bounds[-1]], bounds - bounds[0], in_word)
+        yield first, *_hash_chunk(data[bounds[0] : bounds[-1]], bounds - bounds[0], in_word, heads)
         first = last
 
 
