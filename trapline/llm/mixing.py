@@ -2,8 +2,9 @@
 
 The words of each source are summed, its target gives a repetition rate, and
 every document is taken ``floor(rate)`` times plus once more with the
-probability of the fraction.  That draw comes from a hash of the document's id,
-so a rerun makes the same mix.
+probability of the fraction.  That draw comes from a hash of the document's id
+and a seed, so a rerun makes the same mix.  Each source uses the one of a few
+seeds that brings it closest to its target, as one long document can weigh much.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from trapline.session import stored
 WEIGHTS = (1, 2, 3)
 #: No source is repeated more often than this.
 MOST_REPEATS = 3
-SEED = 20
+SEEDS = 16
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -29,7 +30,7 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
-    """``source, source_size, target`` from ``source, size`` rows.
+    """``source, source_size, target, seed`` from ``doc_id, source, size`` rows.
 
     The targets share the total size by weight.  A target stops at
     ``MOST_REPEATS`` times its source's size, and what that leaves over is shared
@@ -50,12 +51,15 @@ def source_targets(sizes: DataFrame) -> DataFrame:
             break
         level, stopped = ((total or 0) - (fixed or 0)) / free, n
     target = F.least(F.col("limit").cast("double"), F.col("weight") * F.lit(float(level)))
-    return stored(sources.select("source", "source_size", target.alias("target")), "source_targets")
+    sources = stored(sources.select("source", "source_size", target.alias("target")), "source_targets")
+    misses = [F.struct(F.abs(F.sum(F.col("size") * _copies(F.lit(k))) - F.col("target")).alias("by"), F.lit(k).alias("seed")) for k in range(SEEDS)]
+    seeds = _with_targets(sizes, sources).groupBy("source", "source_size", "target").agg(F.least(*misses)["seed"].alias("seed"))
+    return stored(seeds, "source_seeds")
 
 
-def _copies() -> Column:
+def _copies(seed: Column) -> Column:
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(SEED)), 11) / F.lit(float(1 << 53))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", seed), 11) / F.lit(float(1 << 53))
     return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
 
 
@@ -74,7 +78,7 @@ def mix_sizes(docs: DataFrame) -> DataFrame:
     """
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document_sizes")
     return _with_targets(sizes, source_targets(sizes)).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * _copies()).alias("taken")
+        "doc_id", "size", "source_size", "target", (F.col("size") * _copies(F.col("seed"))).alias("taken")
     )
 
 
@@ -85,7 +89,7 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them."""
-    sizes = docs.select("source", word_count(F.col("text")).alias("size"))
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     repeated = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source")
     repeated = _with_targets(repeated, source_targets(sizes))
-    return repeated.select("row", F.explode(F.array_repeat(F.lit(0), _copies().cast("int")))).select("row.*")
+    return repeated.select("row", F.explode(F.array_repeat(F.lit(0), _copies(F.col("seed")).cast("int")))).select("row.*")
