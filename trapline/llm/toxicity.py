@@ -65,6 +65,21 @@ def _word_sets(texts: pa.Array) -> list[np.ndarray]:
     return [distinct(h[a:b]) for _, h, begins in word_hashes(texts, ALPHANUMERIC, HEADS) for a, b in zip(begins[:-1], begins[1:])]
 
 
+def _index(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of all sets, in how many sets each is, and the set and the word of every entry.
+
+    Sets are looked up one by one, which takes far less memory than sorting all entries with their places.
+    """
+    words, documents = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
+    column = np.empty(len(owner), np.int32)
+    at = 0
+    for s in sets:
+        column[at : at + len(s)] = np.searchsorted(words, s)
+        at += len(s)
+    return words, documents, owner, column
+
+
 def _without_copies(sets: list[np.ndarray]) -> list[int]:
     """The first of each group of word sets that agree in half of eight MinHash values of their rarer words."""
     words, documents = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
@@ -91,12 +106,11 @@ def severity_grades(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """
     toxic = np.asarray(toxic, bool)
     sets = _word_sets(texts)
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, column, documents = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_inverse=True, return_counts=True)
+    _, documents, owner, column = _index(sets)
     share = toxic.mean() if len(toxic) else 0.0
-    hits = np.bincount(column, toxic[owner], minlength=len(documents))
+    hits = np.bincount(column[toxic[owner]], minlength=len(documents))
     telling = (documents >= LEAST_DOCUMENTS) & (hits > documents * share + 5 * np.sqrt(documents * share * (1 - share)))
-    count = np.bincount(owner, telling[column], minlength=len(sets))
+    count = np.bincount(owner[telling[column]], minlength=len(sets))
     usual = np.median(count[toxic & (count > 0)]) if (toxic & (count > 0)).any() else 0
     return toxic.astype(np.int64) + (toxic & (count > usual))
 
@@ -133,12 +147,11 @@ def fit(texts: pa.Array, grades: np.ndarray) -> SeverityModel:
     above = (grades[:, None] >= np.arange(1, max(grades.max(initial=0), 1) + 1)).astype(float)
     if not len(sets):
         return SeverityModel(np.empty(0, np.uint64), np.empty(0), np.full(1, 30.0))
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    words, column, documents = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    words, documents, owner, column = _index(sets)
     # Words that are in many texts or in very few say nothing about a single one, and a weight
     # above 0 needs more toxic texts than chance gives.
     kept = (documents >= LEAST_DOCUMENTS) & (documents <= max(LEAST_DOCUMENTS, len(sets) // 5))
-    kept &= np.bincount(column, above[owner, 0], minlength=len(words)) > 1.5 * documents * above[:, 0].mean()
+    kept &= np.bincount(column[above[owner, 0] > 0], minlength=len(words)) > 1.5 * documents * above[:, 0].mean()
     for penalty in (PENALTY, PENALTY / 20):  # the first fit selects words, the second one weighs them
         use = kept[column]
         words, column, owner = words[kept], (np.cumsum(kept) - 1)[column[use]], owner[use]
