@@ -13,10 +13,12 @@ that Spark knows, and a repeated task leaves no second copy.
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +35,10 @@ END_ID = 1
 SHARD_TOKENS = 1 << 20
 #: Pairs are replaced in rounds: first those that make up this share of a shard, then ever rarer ones.
 FIRST_SHARE, NEXT_SHARE, LEAST_COUNT = 1e-3, 0.4, 48
-#: Words whose ids are remembered at a time.
+#: Words, and pieces of words, whose ids are remembered at a time.
 KNOWN_WORDS = 500_000
+#: The pieces of a word of Latin letters.
+PIECE = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-įı-ž]+|[0-9]|[!-/:-@\[-`{-~]+")
 
 SHARD_SCHEMA = (
     "part int, start long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, doc_symbols array<long>, "
@@ -50,15 +54,16 @@ def repair(symbols: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray
     symbols, rules, made = symbols.astype(np.int64), [np.empty((0, 2), np.int64)], 0
     least = max(len(symbols) * FIRST_SHARE, LEAST_COUNT)
     while len(symbols) > 1:
-        left, right = symbols[:-1], symbols[1:]
-        pairs = left << 32 | right
-        bins = (pairs * 0x9E3779B1 >> 13) & 0x3FFFFF  # counts by bin rule out most pairs without sorting them
-        often = np.bincount(bins)[bins] >= least
-        often &= (left != END_ID) & (right != END_ID)
-        at = np.flatnonzero(often)
-        found, which, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
-        chosen = counts >= least
-        at, which = at[chosen[which]], (np.cumsum(chosen) - 1)[which[chosen[which]]]
+        common = np.bincount(symbols) >= least  # a frequent pair has frequent symbols
+        common[END_ID : END_ID + 1] = False
+        common = common[symbols]
+        at = np.flatnonzero(common[:-1] & common[1:])
+        pairs = symbols[at] << 32 | symbols[at + 1]
+        found, counts = np.unique(pairs, return_counts=True)
+        found = found[counts >= least]
+        which = np.searchsorted(found, pairs)
+        frequent = np.append(found, -1)[which] == pairs
+        at, which = at[frequent], which[frequent]
         if len(at):
             # Of pairs that overlap in a row, take every other one.
             new_run = np.append(True, np.diff(at) > 1)
@@ -66,7 +71,6 @@ def repair(symbols: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray
             at, which = at[free], which[free]
             symbols[at] = first_rule + made + which
             symbols = np.delete(symbols, at + 1)
-            found = found[chosen]
             rules.append(np.stack([found >> 32, found & 0xFFFFFFFF], 1))
             made += len(found)
         if least <= LEAST_COUNT:
@@ -108,11 +112,79 @@ def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_ru
     return ids
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> tuple:
-    from tokenizers import Tokenizer
+class _Lexicon:
+    """The ids of all strings looked up so far: string ``i`` has ``ids[starts[i]:starts[i + 1]]``.
 
-    return Tokenizer.from_file(path), {}
+    ``encode`` turns a list of new strings into their ids, one after the other, and the number of ids of each.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        self.encode = encode
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers: dict[str, int] = defaultdict(count().__next__)
+        self.starts, self.ids = np.zeros(1, np.int64), np.empty(0, np.int64)
+
+    def look_up(self, strings: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        at = np.fromiter(map(self.numbers.__getitem__, strings), np.int64)
+        new = list(islice(self.numbers, len(self.starts) - 1, None))
+        if new:
+            ids, lengths = self.encode(new)
+            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(lengths))
+            self.ids = np.append(self.ids, ids)
+        starts = self.starts[at]
+        lengths = self.starts[at + 1] - starts
+        places = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+        return self.ids[places + np.arange(len(places))], lengths
+
+
+def _counts(lists: list[list]) -> np.ndarray:
+    return np.fromiter(map(len, lists), np.int64)
+
+
+def _sums(lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sums of the next ``counts[0]`` lengths, the next ``counts[1]`` and so on."""
+    return np.diff(np.append(0, np.cumsum(lengths))[np.cumsum(counts)], prepend=0)
+
+
+class _Words(_Lexicon):
+    """The ids of words.
+
+    The tokenizer lower-cases a word and splits it into runs of letters, single
+    digits, runs of other characters and a few English endings, and encodes each
+    piece by itself.  Many words share their pieces, so pieces are remembered as
+    well.  Words with other characters and special tokens go to the tokenizer whole.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model, self.bytes = self.tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.pieces = _Lexicon(self._encode_pieces)
+        special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)"
+        # Words of printable ASCII characters and Latin letters whose small form is one letter too.
+        self.is_latin = re.compile(rf"(?!.*(?i:{special}))[!-~À-ÖØ-öø-įı-ž]*", re.S).fullmatch
+        super().__init__(self._encode_words)
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = []
+        for piece in pieces:
+            if self.is_latin(piece):
+                known = piece if piece.isascii() else self.bytes.pre_tokenize_str(piece)[0][0]
+                found.append([t.id for t in self.model.tokenize(known)])
+            else:
+                found.append(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        return np.fromiter(chain.from_iterable(found), np.int64), _counts(found)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts = [PIECE.findall(w.lower()) if self.is_latin(w) else [w] for w in words]
+        ids, lengths = self.pieces.look_up(chain.from_iterable(parts))
+        return ids, _sums(lengths, _counts(parts))
+
+
+_tokenizer = lru_cache(maxsize=1)(_Words)
 
 
 def token_ids(texts: list[str | None], path: str) -> list[np.ndarray]:
@@ -121,16 +193,14 @@ def token_ids(texts: list[str | None], path: str) -> list[np.ndarray]:
     This tokenizer drops white space and never joins what it separates, so each
     word is encoded once and remembered.
     """
-    tokenizer, known = _tokenizer(path)
+    known = _tokenizer(path)
+    for lexicon in (known, known.pieces):
+        if len(lexicon.numbers) > KNOWN_WORDS:
+            lexicon.clear()
     words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-    new = list(set(chain.from_iterable(words)).difference(known))
-    if len(known) + len(new) > KNOWN_WORDS:
-        known.clear()
-        new = list(set(chain.from_iterable(words)))
-    for start in range(0, len(new), 10_000):
-        part = new[start : start + 10_000]
-        known.update(zip(part, (tuple(e.ids) for e in tokenizer.encode_batch_fast(part, add_special_tokens=False))))
-    return [np.fromiter(chain(chain.from_iterable(map(known.__getitem__, w)), (END_ID,)), np.int64) for w in words]
+    ids, lengths = known.look_up(chain.from_iterable(words))
+    ends = np.cumsum(_sums(lengths, _counts(words)))
+    return [np.append(part, END_ID) for part in np.split(ids, ends[:-1])]
 
 
 def _shard(part: int, start: int, doc_ids: list, docs: list[np.ndarray], first_rule: int) -> dict:
@@ -163,7 +233,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start, size, ids, docs = TaskContext.get().partitionId(), 0, 0, [], []
-        first_rule = _tokenizer(tokenizer)[0].get_vocab_size()
+        first_rule = _tokenizer(tokenizer).tokenizer.get_vocab_size()
 
         def packed() -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist([_shard(part, start, ids, docs, first_rule)], schema)
