@@ -184,7 +184,9 @@ class _Words(_Lexicon):
         return ids, _sums(lengths, _counts(parts))
 
 
-_tokenizer = lru_cache(maxsize=1)(_Words)
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> _Words:
+    return _Words(path)
 
 
 def token_ids(texts: list[str | None], path: str) -> list[np.ndarray]:
