@@ -12,7 +12,7 @@ ACCESS_LINE = r"(?s)^((?:\d{1,3}\.){3}\d{1,3}) - - \[(.*?)\] (.*)$"
 
 # Method: first word of the request (after its opening quote) when a space
 # and a path follow it.
-ACCESS_METHOD = r'(?s)^"?([^\s"]+) [^\s]'
+ACCESS_METHOD = r'(?s)^"?([^\s"]+) /'
 # Status: the three digits after the request's closing quote (the last quote
 # followed by a space and a code).
 ACCESS_STATUS = r'(?s)^.*" (\d{3})(?: .*)?$'

@@ -2,28 +2,37 @@
 
 A log line counts as a JSON event only if it is exactly one JSON object:
 single quotes, scalars, arrays, truncated text and trailing text after the
-object are all rejected.  Wrapping the text in ``[...]`` and asking for an
-array of one map makes the JSON reader reject anything after the object,
-because inside an array the next token must be ``,`` or ``]``.
+object are all rejected.  The text is parsed as the first of two elements of an
+array.  The second holds a hash of the text, so it is found in its place only
+if the text is one whole value: a ``]`` or ``,`` after the object moves or hides it.
 
 Duplicate keys keep the last value, as Python's ``json`` module does.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _wrapped(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit("]"))
+_END = "end of text"
+
+
+def _only_element(text: Column, element: str, end: Callable[[Column], Column]) -> Column:
+    """An array with the text parsed as ``element``, which is null unless the text is exactly one object."""
+    mark = F.xxhash64(text).cast("string")
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), mark, F.lit('"}]')), f"array<{element}>", _STRICT)
+    # The lambda names the parsed text, so it is parsed once.
+    return F.transform(F.array(both), lambda a: F.when((F.size(a) == 2) & (end(a[1]) == mark), a[0]))
 
 
 def object_fields_array(text: Column) -> Column:
-    """The text parsed as ``[text]``: an array holding one map when it is one object."""
-    return F.from_json(_wrapped(text), "array<map<string,string>>", _STRICT)
+    """An array of one map, which is null unless the text is exactly one object."""
+    return _only_element(text, "map<string,string>", lambda m: m[_END])
 
 
 def last_wins(m: Column) -> Column:
@@ -65,7 +74,16 @@ def object_values(text: Column) -> Column:
 
 
 def object_values_array(text: Column) -> Column:
-    return F.from_json(_wrapped(text), "array<map<string,variant>>", _STRICT)
+    return _only_element(text, "map<string,variant>", lambda m: F.try_variant_get(m[_END], "$", "string"))
+
+
+def keyed_values(text: Column, keys: Iterable[str]) -> Column:
+    """The values of some keys as a struct of variants, null unless the text is exactly one object.
+
+    Other keys are not parsed, so whatever they hold does no harm.
+    """
+    columns = ",".join(f"`{k}`: variant" for k in keys)
+    return _only_element(text, f"struct<{columns}, `{_END}`: string>", lambda s: s[_END])[0]
 
 
 def variant_type(value: Column) -> Column:

@@ -29,9 +29,7 @@ def json_events(classified: DataFrame) -> DataFrame:
     JSON value is an integer, which needs a typed parse of those lines.
     """
     j = classified.filter(F.col("kind") == "json")
-    typed = j.select("*", once(jsontext.object_values_array(F.col("_text")), "_varr")).withColumn(
-        "_values", jsontext.single(F.col("_varr"))
-    )
+    typed = j.select("*", once(jsontext.keyed_values(F.col("_text"), INTEGER_KEYS), "_values"))
     f = F.col("fields")
     cols = [f.getItem(k).alias(k) for k in TEXT_KEYS]
     ints = [jsontext.integer_value(F.col("_values"), k).alias(k) for k in INTEGER_KEYS]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trapline.functions import jsontext
+from trapline.operators.events import event_ts
 from trapline.sources.logs import once
 
 SSH_ENVELOPE = ("timestamp", "client_ip", "event_type", "honeypot_type")
@@ -23,7 +24,7 @@ TIME_TEXT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
 def _time_text(text: Column) -> Column:
-    ts = F.try_to_timestamp(text)
+    ts = event_ts(text)
     return F.when(ts.isNotNull(), F.date_format(ts, TIME_TEXT)).otherwise(text)
 
 

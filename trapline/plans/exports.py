@@ -1,8 +1,8 @@
 """CSV exports of frequency tables and drill-downs.
 
 Values must come back byte-exact, so the writer keeps leading and trailing
-spaces, quotes every field and doubles embedded quotes; read with the same
-options (and ``multiLine``) to get the values back.
+spaces and doubles embedded quotes.  An empty string is written as ``""`` and
+null as nothing; read with ``read_csv`` to get the values back.
 """
 
 from __future__ import annotations
@@ -16,15 +16,13 @@ from pyspark.sql import types as T
 
 CSV_OPTIONS = {
     "header": "true",
-    "quoteAll": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": '""',
     "lineSep": "\n",
 }
-READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true"}
-del READ_OPTIONS["quoteAll"]
+# By default the reader turns quoted empty strings into null as well; no written field is just this character.
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\x01"}
 
 _UNSAFE = re.compile(r"[^A-Za-z0-9._-]")
 

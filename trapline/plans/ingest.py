@@ -25,6 +25,13 @@ INGESTED_COLUMNS = [
     "honeypot_type", "timestamp", "fields",
 ]
 
+# Schemas of the stored tables; without them an all-digit sensor name would be read as a number.
+EVENT_SCHEMA = (
+    "file_path string, line_no long, sensor string, day date, route string, source string, client_ip string, "
+    "event_type string, honeypot_type string, timestamp string, fields map<string,string>"
+)
+REJECT_SCHEMA = "file_path string, line_no long, value string, reason string, sensor string, day date"
+
 # Line numbers take the low 32 bits of seq, the rank of the file path the rest.
 LINE_BITS = 32
 
@@ -42,10 +49,12 @@ def with_location(df: DataFrame) -> DataFrame:
     return df.withColumn("sensor", sensor_of(F.col("file_path"))).withColumn("day", day_of(F.col("file_path")))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -68,23 +77,16 @@ def ingest_lines(lines: DataFrame, store: str) -> DataFrame:
     events_dir = os.path.join(store, "events")
     rejects_dir = os.path.join(store, "rejects")
     latest = with_location(logs.latest_copies(lines))
-    stored = _read_or_none(spark, events_dir)
-    files = latest.select("file_path")
-    if stored is not None:
-        keys = stored.select("sensor", "day", "file_path", "line_no")
-        latest = latest.join(keys, ["sensor", "day", "file_path", "line_no"], "left_anti")
-        files = files.unionByName(stored.select("file_path"))
+    for stored in (_read_or_none(spark, events_dir, EVENT_SCHEMA), _read_or_none(spark, rejects_dir, REJECT_SCHEMA)):
+        if stored is not None:
+            keys = stored.select("sensor", "day", "file_path", "line_no")
+            latest = latest.join(keys, ["sensor", "day", "file_path", "line_no"], "left_anti")
     classified = logs.classify_lines(latest).persist()
     try:
-        # Ranks over stored and incoming files, so seq keeps file order as
-        # long as new files sort after the stored ones (daily rotation).
-        ranks = file_ranks(files.distinct())
         events = (
             logs.events_of(classified, ["sensor", "day"])
-            .join(F.broadcast(ranks), "file_path")
-            .withColumn("seq", F.shiftleft(F.col("_file_rank"), LINE_BITS) + F.col("line_no"))
             .withColumn("route", route_of())
-            .select(*INGESTED_COLUMNS)
+            .select(*[c for c in INGESTED_COLUMNS if c != "seq"])
         )
         (
             events.sortWithinPartitions("sensor", "day", "file_path", "line_no")
@@ -99,7 +101,19 @@ def ingest_lines(lines: DataFrame, store: str) -> DataFrame:
         rejects.write.mode("append").partitionBy("sensor", "day").parquet(rejects_dir)
     finally:
         classified.unpersist()
-    return spark.read.parquet(events_dir).select(*INGESTED_COLUMNS)
+    return stored_events(spark, store)
+
+
+def stored_events(spark: SparkSession, store: str) -> DataFrame:
+    """All events in ``store``, numbered by ``seq`` in file and line order.
+
+    Files can arrive late and change the order of those already stored, so the
+    numbers are made when the table is read.
+    """
+    events = spark.read.schema(EVENT_SCHEMA).parquet(os.path.join(store, "events"))
+    ranks = file_ranks(events.select("file_path").distinct())
+    seq = F.shiftleft(F.col("_file_rank"), LINE_BITS) + F.col("line_no")
+    return events.join(ranks, "file_path").withColumn("seq", seq).select(*INGESTED_COLUMNS)
 
 
 def read_decoy_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -109,7 +109,7 @@ def _run(spark: SparkSession, base: str, spec: ReportSpec) -> DataFrame:
         events = cowrie_events(spark, base)
     else:
         events = events_for(decoy_events(spark, base), spec.route)
-    events = events.select("fields").persist()
+    events = events.persist()
     try:
         cache = read_table(spark, base, "ip_cache")
         lookup = enrichment.service_lookup(spark, base)

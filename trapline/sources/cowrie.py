@@ -16,6 +16,9 @@ from trapline.sources.logs import once
 
 STRING_KEYS = ("eventid", "src_ip", "session", "username", "password", "input", "timestamp")
 
+# Date and time with optional fractional seconds and offset.
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:?\d{2})?\z"
+
 COWRIE_COLUMNS = ["file_path", "line_no", *STRING_KEYS, "ts", "fields"]
 
 
@@ -33,12 +36,10 @@ def _classified(lines: DataFrame) -> DataFrame:
 def parse_cowrie(lines: DataFrame) -> DataFrame:
     """One event per line that is one JSON object; string-typed keys as columns."""
     kept = _classified(lines).filter(F.col("fields").isNotNull())
-    typed = kept.select("*", once(jsontext.object_values_array(F.col("_text")), "_varr")).withColumn(
-        "_values", jsontext.single(F.col("_varr"))
-    )
+    typed = kept.select("*", once(jsontext.keyed_values(F.col("_text"), STRING_KEYS), "_values"))
     cols = [jsontext.string_value(F.col("_values"), k).alias(k) for k in STRING_KEYS]
     return typed.select("file_path", "line_no", *cols, "fields").withColumn(
-        "ts", F.try_to_timestamp(F.col("timestamp"))
+        "ts", F.when(F.col("timestamp").rlike(ISO_TIME), F.try_to_timestamp(F.col("timestamp")))
     ).select(*COWRIE_COLUMNS)
 
 

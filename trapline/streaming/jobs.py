@@ -33,11 +33,6 @@ STREAM_EVENT_COLUMNS = [
     "file_path", "line_no", "sensor", "day", "route", "source", "client_ip", "event_type", "honeypot_type",
     "timestamp", "fields",
 ]
-# Bounds of one connection's keystroke state: buffered out-of-order chunks and
-# bytes of the unfinished command.  A command longer than the byte bound is
-# emitted in pieces rather than dropped.
-MAX_BUFFERED_CHUNKS = 100_000
-MAX_PENDING_BYTES = 1 << 20
 # Arrived files taken per micro-batch.
 FILES_PER_BATCH = 8
 
@@ -264,10 +259,10 @@ def _assemble(key, batches, state):
     conn = key[0]
     if state.exists:
         next_seq, n, pending_hex, buffered_json = state.get
-        pending = bytes.fromhex(pending_hex)
+        pending = bytearray.fromhex(pending_hex)
         buffered = {int(k): bytes.fromhex(v) for k, v in json.loads(buffered_json).items()}
     else:
-        next_seq, n, pending, buffered = 0, 0, b"", {}
+        next_seq, n, pending, buffered = 0, 0, bytearray(), {}
     for pdf in batches:
         for s, c in zip(pdf["seq"], pdf["chunk"]):
             s = int(s)
@@ -275,19 +270,13 @@ def _assemble(key, batches, state):
                 buffered[s] = bytes(c)
     out = []
     while next_seq in buffered:
-        data = pending + buffered.pop(next_seq)
+        *ends, rest = buffered.pop(next_seq).split(b"\r")
         next_seq += 1
-        parts = data.split(b"\r")
-        for part in parts[:-1]:
-            out.append((conn, n, (part + b"\r").decode("utf-8", "replace").strip()))
+        for end in ends:
+            out.append((conn, n, (pending + end + b"\r").decode("utf-8", "replace").strip()))
             n += 1
-        pending = parts[-1]
-        if len(pending) > MAX_PENDING_BYTES:
-            out.append((conn, n, pending.decode("utf-8", "replace").strip()))
-            n += 1
-            pending = b""
-    if len(buffered) > MAX_BUFFERED_CHUNKS:
-        raise RuntimeError(f"connection {conn}: more than {MAX_BUFFERED_CHUNKS} chunks out of order")
+            pending.clear()
+        pending += rest
     state.update((next_seq, n, pending.hex(), json.dumps({str(k): v.hex() for k, v in buffered.items()})))
     yield pd.DataFrame(out, columns=["conn_id", "n", "command"])
 
