@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapline.llm.tables import read
-from trapline.llm.words import distinct, mix, shingle_sets
+from trapline.llm.words import distinct, in_parts, mix, shingle_sets
 from trapline.operators.components import connected_components
 from trapline.operators.ranking import rank_within
 from trapline.session import stored
@@ -72,7 +72,7 @@ def _postings(docs: DataFrame, words: int, groups: int) -> DataFrame:
     """The shingles of each set, packed by shingle group: the sets' keys and sizes and the shingles' hashes."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = {_set_key(s): s for s in shingle_sets(batch["text"], words) if len(s)}
             if not sets:
                 continue

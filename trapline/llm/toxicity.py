@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapline.llm.tables import read
-from trapline.llm.words import ALPHANUMERIC, distinct, mix, word_hashes
+from trapline.llm.words import ALPHANUMERIC, distinct, in_parts, mix, word_hashes
 
 #: Labelled documents to train on at most, and the fewest of them that a word must occur in.
 TRAINING_DOCUMENTS = 20_000
@@ -212,7 +212,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     at = columns.index("text")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             toxic = model.probabilities(batch.column(at).cast(pa.string()))[:, 0] >= model.toxic_from
             yield batch.filter(pa.array(~toxic))
 
