@@ -37,7 +37,9 @@ SHARD_TOKENS = 1 << 20
 FIRST_SHARE, NEXT_SHARE, LEAST_COUNT = 1e-3, 0.4, 48
 #: Words, and pieces of words, whose ids are remembered at a time.
 KNOWN_WORDS = 500_000
-#: The pieces of a word of Latin letters.
+#: Words of printable ASCII characters, but for the < of special tokens, and of Latin letters whose
+#: small form is one letter too; and the pieces of such words.
+LATIN = re.compile(r"[!-;=-~À-ÖØ-öø-įı-ž]*")
 PIECE = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-įı-ž]+|[0-9]|[!-/:-@\[-`{-~]+")
 
 SHARD_SCHEMA = (
@@ -61,6 +63,11 @@ def repair(symbols: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray
         pairs = symbols[at] << 32 | symbols[at + 1]
         found, counts = np.unique(pairs, return_counts=True)
         found = found[counts >= least]
+        # Few places have both symbols in frequent pairs, and only those are looked up.
+        first, second = np.zeros((2, first_rule + made + 1), bool)
+        first[found >> 32] = second[found & 0xFFFFFFFF] = True
+        possible = first[symbols[at]] & second[symbols[at + 1]]
+        at, pairs = at[possible], pairs[possible]
         which = np.searchsorted(found, pairs)
         frequent = np.append(found, -1)[which] == pairs
         at, which = at[frequent], which[frequent]
@@ -154,7 +161,8 @@ class _Words(_Lexicon):
     The tokenizer lower-cases a word and splits it into runs of letters, single
     digits, runs of other characters and a few English endings, and encodes each
     piece by itself.  Many words share their pieces, so pieces are remembered as
-    well.  Words with other characters and special tokens go to the tokenizer whole.
+    well.  Words with other characters or special tokens go to the tokenizer whole,
+    marked by a space in front, which it drops.
     """
 
     def __init__(self, path: str):
@@ -163,23 +171,20 @@ class _Words(_Lexicon):
         self.tokenizer = Tokenizer.from_file(path)
         self.model, self.bytes = self.tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.pieces = _Lexicon(self._encode_pieces)
-        special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)"
-        # Words of printable ASCII characters and Latin letters whose small form is one letter too.
-        self.is_latin = re.compile(rf"(?!.*(?i:{special}))[!-~À-ÖØ-öø-įı-ž]*", re.S).fullmatch
         super().__init__(self._encode_words)
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = []
+        tokenize, found = self.model.tokenize, []
         for piece in pieces:
-            if self.is_latin(piece):
-                known = piece if piece.isascii() else self.bytes.pre_tokenize_str(piece)[0][0]
-                found.append([t.id for t in self.model.tokenize(known)])
-            else:
+            if piece[0] == " ":
                 found.append(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+            else:
+                known = piece if piece.isascii() else self.bytes.pre_tokenize_str(piece)[0][0]
+                found.append([t.id for t in tokenize(known)])
         return np.fromiter(chain.from_iterable(found), np.int64), _counts(found)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        parts = [PIECE.findall(w.lower()) if self.is_latin(w) else [w] for w in words]
+        parts = [PIECE.findall(w.lower()) if LATIN.fullmatch(w) else [" " + w] for w in words]
         ids, lengths = self.pieces.look_up(chain.from_iterable(parts))
         return ids, _sums(lengths, _counts(parts))
 
