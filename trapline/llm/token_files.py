@@ -36,7 +36,7 @@ SHARD_TOKENS = 1 << 20
 #: Pairs are replaced in rounds: first those that make up this share of a shard, then ever rarer ones.
 FIRST_SHARE, NEXT_SHARE, LEAST_COUNT = 1e-3, 0.4, 48
 #: Words, and pieces of words, whose ids are remembered at a time.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 #: Words of printable ASCII characters, but for the < of special tokens, and of Latin letters whose
 #: small form is one letter too; and the pieces of such words.
 LATIN = re.compile(r"[!-;=-~À-ÖØ-öø-įı-ž]*")
