@@ -30,11 +30,25 @@ def test_later_copies_of_a_passage_go(spark):
     assert [got[i].text for i in (100, 101, 102, 103, None)] == [t for _, t, *_ in odd]
 
 
+def test_copies_that_start_within_a_long_sentence_go(spark):
+    rng = random.Random(3)
+    words = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+    passages = [words(80) for _ in range(20)]
+    own = [(words(20 + i), words(30)) for i in range(40)]
+    rows = [(i, f"{a} {passages[i % 20]} {b}", 1, "", 1) for i, (a, b) in enumerate(own)]
+    got = {x.doc_id: x.text for x in r.without_repeats(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for i, (a, b) in enumerate(own):
+        assert i >= 20 or got[i] == rows[i][1]
+        assert a in got[i] and b in got[i]
+        assert i < 20 or len(got[i].split()) < len((a + " " + b).split()) + 40, i
+
+
 def test_pieces_make_up_the_text():
     rng = random.Random(1)
     for _ in range(300):
         text = "".join(rng.choice(["a", "bc", " ", " ", ".", "!", "\n", "é", "\t", "word "]) for _ in range(200))
         assert "".join(r.SENTENCE.findall(text)) == text
+        assert "".join(r.pieces(text)) == text
 
 
 def test_no_documents(spark):

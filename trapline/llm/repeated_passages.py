@@ -2,14 +2,19 @@
 
 Every run of ``SPAN`` consecutive sentences is hashed and the hashes are compared
 over all documents.  The first occurrence, by document id and place, stays;
-sentences covered by any later one are removed.  Long sentences count as several,
-cut after every ``LONGEST`` words, so a passage of 50 words always holds a span.
+sentences covered by any later one are removed.
+
+Long sentences count as several.  They are cut where their own words say so, not
+after a number of words, so the cuts fall alike in every copy of a passage, whatever
+comes before it.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
+from zlib import crc32
 
 import pyarrow as pa
 import xxhash
@@ -20,15 +25,41 @@ from trapline.llm.tables import read
 from trapline.session import stored
 
 SPAN = 3
-LONGEST = 16
-#: Up to LONGEST words on one line, the last of which ends the sentence, the line or the piece; with the white space after it.
-SENTENCE = re.compile(r"\s*(?:\S*[^\s.!?][^\S\n]+){0,%d}\S+\s*|\s+" % (LONGEST - 1))
+#: The fewest words of a part of a long sentence; the most are one less than twice as many.
+LEAST_WORDS = 5
+#: The words up to the one that ends the sentence or the line, with the white space after it.
+SENTENCE = re.compile(r"\s*(?:\S*[^\s.!?][^\S\n]+(?=\S))*+\S+\s*|\s+")
+WORD = re.compile(r"\s*\S+\s*")
+
+
+def _parts(sentence: str) -> list[str]:
+    """The sentence, cut between the word pairs with the smallest hashes that leave ``LEAST_WORDS`` on both sides."""
+    words = sentence.lower().split()
+    n = len(words)
+    if n < 2 * LEAST_WORDS:
+        return [sentence]
+    keys = [crc32(w.encode()) for w in words]
+    pairs = [0, *[(a * 0x9E3779B1 + b) & 0xFFFFFFFF for a, b in pairwise(keys)]]
+    free = bytearray(b"\1") * (n + LEAST_WORDS)
+    taken, cuts = bytes(2 * LEAST_WORDS - 1), [0, n]
+    for i in sorted(range(LEAST_WORDS, n - LEAST_WORDS + 1), key=pairs.__getitem__):
+        if free[i]:
+            cuts.append(i)
+            free[i - LEAST_WORDS + 1 : i + LEAST_WORDS] = taken
+    cuts.sort()
+    words = WORD.findall(sentence)
+    return ["".join(words[a:b]) for a, b in pairwise(cuts)]
+
+
+def pieces(text: str) -> list[str]:
+    """The sentences of a text and the parts of its long ones, which together make up the text."""
+    return [part for sentence in SENTENCE.findall(text) for part in _parts(sentence)]
 
 
 def span_hashes(text: str) -> list[int]:
     """The hash of the span that starts at each sentence; case and the white space between sentences do not matter."""
-    pieces = [s.strip() for s in SENTENCE.findall(text.lower())]
-    return [xxhash.xxh3_64_intdigest("\n".join(pieces[i : i + SPAN])) - (1 << 63) for i in range(len(pieces) - SPAN + 1)]
+    found = [s.strip().lower() for s in pieces(text)]
+    return [xxhash.xxh3_64_intdigest("\n".join(found[i : i + SPAN])) - (1 << 63) for i in range(len(found) - SPAN + 1)]
 
 
 def _spans(docs: DataFrame) -> DataFrame:
@@ -64,19 +95,19 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     known = rows.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     spans = stored(_spans(known), "sentence_spans")
     at = F.struct("doc_id", "text_hash", "place")
-    repeated = spans.groupBy("hash").agg(F.min(at).alias("first"), F.max(at).alias("last"))
-    repeated = repeated.filter(F.col("first") != F.col("last")).select("hash", "first")
-    later = spans.join(repeated, "hash").filter(at != F.col("first"))
+    several = spans.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
+    repeated = stored(spans.join(several, "hash"), "repeated_sentence_spans")
+    later = repeated.join(repeated.groupBy("hash").agg(F.min(at).alias("first")), "hash").filter(at != F.col("first"))
     later = later.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, sizes, removed = [], [], []
             for text, places in zip(batch["text"].to_pylist(), batch["places"].to_pylist()):
-                pieces = SENTENCE.findall(text or "")
+                found = pieces(text or "")
                 gone = {i + j for i in places or () for j in range(SPAN)}
-                texts.append(text if not gone else "".join(s for i, s in enumerate(pieces) if i not in gone))
-                sizes.append(len(pieces))
+                texts.append(text if not gone else "".join(s for i, s in enumerate(found) if i not in gone))
+                sizes.append(len(found))
                 removed.append(len(gone))
             yield pa.record_batch(
                 {"doc_id": batch["doc_id"], "text": pa.array(texts, pa.string()), "n_sentences": pa.array(sizes, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
