@@ -39,5 +39,18 @@ def test_articles_without_what_surrounds_them(spark):
     assert [r.text for r in got if r.page_id in (100, 101)] == ["", ""]
 
 
+def test_hosts_with_several_layouts(spark):
+    rng = random.Random(4)
+    words = lambda n: " ".join(f"word{rng.randrange(999)}" for _ in range(n))
+    rows, want = [], {}
+    for i in range(80):
+        want[i] = words(20_000 if i == 7 else 40)
+        tag = "div" if i % 8 == 7 else "article"
+        html = f"<body><nav><a href=/>{words(2)}</a></nav><{tag}><p>{want[i]}</p></{tag}><footer>Imprint</footer></body>"
+        rows.append((i, "https://news.example/" if i < 40 else None, html, "h", "t", "x"))
+    got = p.main_texts(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    assert {r.page_id: r.text for r in got} == want
+
+
 def test_no_pages(spark):
     assert p.main_texts(spark.createDataFrame([], SCHEMA)).collect() == []

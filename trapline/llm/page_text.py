@@ -6,7 +6,8 @@ top down and in order.  The aligned tree knows for each place on how many pages
 has text, whether that text is always the same, and how much of it is links.
 Places with constant text belong to the template, varying ones are slots.  The main
 text is what a page has in the slots of the place that holds most text, without
-menus, adverts and the like.
+menus, adverts and the like.  That place is chosen for each page among its own, so
+a host may have several layouts.
 
 Trees are aligned where the pages are; only the aligned trees, whose size does not
 depend on the number of pages, are brought together for each host.
@@ -48,12 +49,14 @@ OUTSIDE_NAMES = set(
 LEAST_PAGES = 3
 MENU_LINKS = 0.6
 MAIN_SHARE = 0.7
+#: The text of one page in the units of ``chars`` and ``links``, so that long pages weigh no more than short ones.
+WHOLE = 10**9
 #: Elements nested deeper than this have no place of their own; their text counts for the last one that has.
 DEEPEST = 100
 
 
 class Place:
-    """A node of an aligned tree: how many pages have text here, the range of that text's hashes, and its lengths."""
+    """A node of an aligned tree: how many pages have text here, the range of that text's hashes, and its shares of their text."""
 
     __slots__ = ("label", "kids", "pages", "low", "high", "chars", "links", "next")
 
@@ -131,6 +134,9 @@ def parse(page: str | None) -> tuple[Place, list[tuple[Place, str]]]:
                 stack.append(stack[-1].child(_label(tag, m[3])))
     text.append(page[at:])
     close()
+    total = sum(len(block) for _, block in blocks)
+    for place in {id(p): p for p, _ in blocks}.values():
+        place.chars, place.links = -(-place.chars * WHOLE // total), -(-place.links * WHOLE // total)
     return root, blocks
 
 
@@ -181,7 +187,7 @@ def _is_outside(place: Place, in_article: bool) -> bool:
 
 
 def _mass(place: Place, in_article: bool = False) -> tuple[int, int]:
-    """Characters of varying text that may be main text, and of those the ones in links."""
+    """The amount of varying text that may be main text, and how much of it is in links."""
     if _is_outside(place, in_article):
         return 0, 0
     in_article |= place.label in ("article", "main")
@@ -193,9 +199,9 @@ def _mass(place: Place, in_article: bool = False) -> tuple[int, int]:
     return (0, 0) if links > MENU_LINKS * chars else (chars, links)
 
 
-def main_place(wrapper: Place) -> tuple[Place, bool]:
-    """The deepest place with most of the host's varying text, and whether it is within an article."""
-    place, in_article = wrapper, False
+def main_place(tree: Place) -> tuple[Place, bool]:
+    """The deepest place with most of the varying text, and whether it is within an article."""
+    place, in_article = tree, False
     while True:
         in_article |= place.label in ("article", "main")
         total = _mass(place, in_article)[0]
@@ -215,22 +221,24 @@ def _slots(place: Place, in_article: bool, found: set[int]) -> set[int]:
 
 
 @lru_cache(maxsize=256)
-def _wrapper(template: str) -> tuple[Place, set[int]]:
-    wrapper = Place(*json.loads(template))
-    return wrapper, _slots(*main_place(wrapper), set())
+def _wrapper(template: str) -> Place:
+    return Place(*json.loads(template))
 
 
 def extract(page: str | None, template: str) -> str:
-    """The blocks of a page that lie in the slots of its host's wrapper, joined by line breaks."""
+    """The blocks of a page that lie in the slots of its main place, joined by line breaks.
+
+    Each place of the page counts by its text on this page times its text on all pages of the host.
+    """
     tree, blocks = parse(page)
-    wrapper, slots = _wrapper(template)
-    kept, todo = set(), [(wrapper, tree)]
+    todo = [(_wrapper(template), tree)]
     while todo:
         known, place = todo.pop()
-        if id(known) in slots:
-            kept.add(id(place))
         todo += matching(known, place)
-    return "\n".join(text for place, text in blocks if id(place) in kept)
+        place.pages, place.low, place.high = known.pages, known.low, known.high
+        place.chars, place.links = place.chars * known.chars, place.chars * known.links
+    slots = _slots(*main_place(tree), set())
+    return "\n".join(text for place, text in blocks if id(place) in slots)
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
