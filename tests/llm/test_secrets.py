@@ -32,6 +32,21 @@ def test_held_out_findings(spark):
     assert sum(got[i].secret == real[i][2] for i in range(300, 600)) > 290
 
 
+def test_assigned_values_of_any_form_are_candidates():
+    """The passwords and keys are made up for the test."""
+    values = {
+        'password = "Tr0ub4dor&3" here': "Tr0ub4dor&3",
+        "passwd: correct-horse!": "correct-horse!",
+        "api_key='onlyLettersInThisKey'": "onlyLettersInThisKey",
+        '{"secret":"two words","user":"x"}': "two words",
+        "?token=ab&user=x": "ab",
+        "(token: A1b2C3d4E5f6G7h8J9==).": "A1b2C3d4E5f6G7h8J9==",
+        "see A1b2C3d4E5f6G7h8J9 there": "A1b2C3d4E5f6G7h8J9",
+    }
+    for text, value in values.items():
+        assert [text[a:b] for a, b, _ in s.candidates(text)] == [value], text
+
+
 def test_without_labels_or_documents(spark):
     rows, _ = documents(6)
     assert {r.secret for r in s.scan(spark.createDataFrame(rows, SCHEMA)).collect()} == {False}

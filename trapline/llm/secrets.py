@@ -1,7 +1,7 @@
 """Scanning documents for secrets, with a random forest that removes false positives.
 
-Every long run of letters and digits is a candidate.  The forest judges it by its
-length, by how often its characters change kind, by how much of it is made of
+Every long run of letters and digits is a candidate, and so is every value that the
+text assigns to a name such as ``password``.  The forest judges it by its length, by how often its characters change kind, by how much of it is made of
 ordinary words, by where the document comes from and by the words around it.  It is
 trained from labelled findings.
 """
@@ -23,8 +23,14 @@ from trapline.llm.tables import read
 from trapline.session import stored
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}")
-#: Names that a secret is assigned to, just before it.
-ASSIGNED = re.compile(r"(?:token|secret|passw(?:or)?d|api_?key|access_?key|private_?key)[\"']?\s*[:=]\s*[\"']?$", re.I)
+#: A telling name and the value it gets: in quotes, or up to white space, a tag or the next name.
+ASSIGNED = re.compile(
+    r"""(?:token|secret|passw(?:or)?d|api_?key|access_?key|private_?key)["']?\s*[:=]+>?\s*"""
+    r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["']?((?:(?![&,;]["']?[\w-]+["']?[:=]|</?[a-z])\S)+))""",
+    re.I,
+)
+#: Marks after a value without quotes that belong to the text around it.
+CLOSING = "\"',;.)]}>"
 #: Words of a dictionary, the fewest documents that a word needs to be in it, and the buckets of paths and neighbours.
 DICTIONARY_WORDS, LEAST_DOCUMENTS = 20_000, 5
 PATHS = NEIGHBOURS = 8
@@ -59,6 +65,24 @@ def features(value: str, source: str | None, before: str, after: str, words: set
     ]
 
 
+def candidates(text: str) -> list[tuple[int, int, int | None]]:
+    """``start, end, name`` of every candidate in order; ``name`` is where the name begins that the text assigns it to."""
+    found = []
+    for m in ASSIGNED.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:
+            end = start + len(m[3].rstrip(CLOSING))
+        if end > start:
+            found.append((start, end, m.start()))
+    taken, at = list(found), 0
+    for m in CANDIDATE.finditer(text):
+        while at < len(taken) and taken[at][1] <= m.start():
+            at += 1
+        if at == len(taken) or taken[at][0] >= m.end():
+            found.append((m.start(), m.end(), None))
+    return sorted(found, key=lambda c: c[0])
+
+
 def findings(docs: DataFrame, words: set[str]) -> DataFrame:
     """``doc_id, start, end, assigned, features`` for every candidate in ``docs`` (``doc_id, text, source``).
 
@@ -70,11 +94,10 @@ def findings(docs: DataFrame, words: set[str]) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text, source in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "source"))):
-                for m in CANDIDATE.finditer(text or ""):
-                    before = text[max(0, m.start() - AROUND) : m.start()]
-                    name = ASSIGNED.search(before)
-                    marks = features(m[0], source, before[: name.start()] if name else before, text[m.end() : m.end() + AROUND], words)
-                    rows.append((doc_id, m.start(), m.end(), name is not None, marks))
+                for start, end, name in candidates(text or ""):
+                    before = text[max(0, start - AROUND) : start if name is None else name]
+                    marks = features(text[start:end], source, before, text[end : end + AROUND], words)
+                    rows.append((doc_id, start, end, name is not None, marks))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, kinds)], names)
 
     names = ["doc_id", "start", "end", "assigned", "features"]
