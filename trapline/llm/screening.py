@@ -28,6 +28,16 @@ def _counters(values: np.ndarray, rows: int, width: int) -> np.ndarray:
     return np.stack([(mix(values ^ SEEDS[r]) & np.uint64(width - 1)) + np.uint64(r * width) for r in range(rows)])
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Rising numbers as their differences, first bytes first, which compress well."""
+    return np.diff(numbers, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: pa.Buffer) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
 @dataclass
 class Screen:
     """What the finished sketch says about a value."""
@@ -61,7 +71,7 @@ def screen(
             which = (at // np.uint64(SLICE)).astype(np.int32)
             slices, first = np.unique(which, return_index=True)
             parts = np.split((at % np.uint64(SLICE)).astype("<u4"), first[1:]) if len(at) else []
-            yield pa.record_batch({"slice": pa.array(slices, pa.int32()), "at": pa.array([p.tobytes() for p in parts], pa.binary())})
+            yield pa.record_batch({"slice": pa.array(slices, pa.int32()), "at": pa.array([_packed(p) for p in parts], pa.binary())})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once: dict[int, np.ndarray] = {}
@@ -70,7 +80,7 @@ def screen(
             for k, at in zip(batch["slice"].to_pylist(), batch["at"]):
                 if k not in once:
                     once[k], twice[k] = np.zeros(SLICE, bool), np.zeros(SLICE, bool)
-                at = np.frombuffer(at.as_buffer(), "<u4")
+                at = _unpacked(at.as_buffer())
                 twice[k][at[once[k][at]]] = True
                 twice[k][at[1:][at[1:] == at[:-1]]] = True
                 once[k][at] = True
