@@ -9,8 +9,13 @@ cache snapshot: a new record replaces the old one whole.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from trapline.functions import jsontext
 from trapline.operators.lookup import Lookup
@@ -21,35 +26,29 @@ RATE_LIMITED = 429
 DROPPED_ANSWER_KEY = "readme"
 
 
-def _typed(entry: DataFrame, text_col: str = "entry") -> DataFrame:
-    return entry.select(
-        "*",
-        once(jsontext.object_fields_array(F.col(text_col)), "_fa"),
-    ).select("*", once(jsontext.object_values_array(F.col(text_col)), "_va")).withColumn(
-        "_fields", jsontext.single(F.col("_fa"))
-    ).withColumn("_values", jsontext.single(F.col("_va"))).drop("_fa", "_va")
+def _typed(entry: DataFrame, keys: Iterable[str], text_col: str = "entry") -> DataFrame:
+    """Add ``_values`` with the values of ``keys`` alone, so nothing else in an entry can spoil them."""
+    return entry.select("*", once(jsontext.keyed_values(F.col(text_col), keys), "_values"))
 
 
 def entry_columns(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Add ``country`` (string value) and ``status`` (integer value) read from ``entry``."""
-    t = _typed(df)
+    extra = extra or []
     v = F.col("_values")
-    return t.withColumn("country", jsontext.string_value(v, "country")).withColumn(
-        "status", jsontext.integer_value(v, "status")
-    ).withColumns({k: jsontext.string_value(v, k) for k in (extra or [])}).drop("_fields", "_values")
+    return _typed(df, ["country", "status", *extra]).withColumns(
+        {
+            "country": jsontext.string_value(v, "country"),
+            "status": jsontext.integer_value(v, "status"),
+            **{k: jsontext.string_value(v, k) for k in extra},
+        }
+    ).drop("_values")
 
 
 def read_keyed_json(cache: DataFrame) -> DataFrame:
     """The cache as a dimension: ``ip, country, status, n_keys, info``."""
-    t = _typed(cache)
-    v = F.col("_values")
-    return t.select(
-        "ip",
-        jsontext.string_value(v, "country").alias("country"),
-        jsontext.integer_value(v, "status").alias("status"),
-        F.size(F.col("_fields")).cast("int").alias("n_keys"),
-        F.col("_fields").alias("info"),
-    )
+    t = entry_columns(cache).select("*", once(jsontext.object_fields_array(F.col("entry")), "_fields"))
+    info = jsontext.single(F.col("_fields"))
+    return t.select("ip", "country", "status", F.size(info).cast("int").alias("n_keys"), info.alias("info"))
 
 
 def scalar_equals(values: Column, key: str, value) -> Column:
@@ -71,7 +70,7 @@ def scalar_equals(values: Column, key: str, value) -> Column:
 
 
 def ips_by_attribute(cache: DataFrame, key: str = "status", value=RATE_LIMITED) -> DataFrame:
-    t = _typed(cache)
+    t = _typed(cache, [key])
     return t.filter(F.col("_values").isNotNull() & scalar_equals(F.col("_values"), key, value)).select("ip")
 
 
@@ -87,22 +86,26 @@ def ips_needing_lookup(addresses: DataFrame, cache: DataFrame) -> DataFrame:
     return ips.join(valid_cache(cache).select("ip"), "ip", "left_anti")
 
 
+@F.pandas_udf(StringType())
+def _without_dropped_key(bodies: pd.Series) -> pd.Series:
+    """JSON objects without ``DROPPED_ANSWER_KEY``, whatever their other values hold."""
+
+    def rest(body: str) -> str:
+        return json.dumps({k: v for k, v in json.loads(body).items() if k != DROPPED_ANSWER_KEY}, ensure_ascii=False, separators=(",", ":"))
+
+    return bodies.map(rest, na_action="ignore")
+
+
 def answer_entry(answers: DataFrame) -> DataFrame:
     """Cache entry text for service answers ``(ip, http_status, body)``.
 
     200 with a JSON object body gives that object without the dropped key;
     429 gives ``{"status": 429}``; anything else gives ``{}``.
     """
-    parsed = answers.select("*", once(jsontext.object_values_array(F.col("body")), "_va")).withColumn(
-        "_obj", jsontext.single(F.col("_va"))
-    )
-    kept = F.map_filter(F.col("_obj"), lambda k, _: k != F.lit(DROPPED_ANSWER_KEY))
-    entry = (
-        F.when((F.col("http_status") == 200) & F.col("_obj").isNotNull(), F.to_json(kept))
-        .when(F.col("http_status") == RATE_LIMITED, F.lit('{"status": 429}'))
-        .otherwise(F.lit("{}"))
-    )
-    return parsed.select("ip", entry.alias("entry"))
+    found = (F.col("http_status") == 200) & F.col("_object").isNotNull()
+    parsed = answers.select("*", once(jsontext.object_fields_array(F.col("body")), "_fields")).withColumn("_object", F.get("_fields", F.lit(0)))
+    entry = F.when(F.col("http_status") == RATE_LIMITED, F.lit('{"status": 429}')).otherwise(F.lit("{}"))
+    return parsed.select("ip", F.coalesce(_without_dropped_key(F.when(found, F.col("body"))), entry).alias("entry"))
 
 
 def fetch_ip_info(needed: DataFrame, lookup: Lookup) -> DataFrame:

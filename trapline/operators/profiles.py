@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trapline.functions.text import first_segment
 from trapline.operators.events import event_ts
 
 
 def unified_events(decoy: DataFrame, cowrie: DataFrame) -> DataFrame:
-    """All decoys' events as ``route, ip, ts, kind flags, username, password``."""
+    """All decoys' events as ``route, ip, ts, event, username, password, sensor`` and flags for their kind."""
     f = F.col("fields")
     et = F.col("event_type")
     from trapline.operators.routing import route_of
@@ -25,6 +26,7 @@ def unified_events(decoy: DataFrame, cowrie: DataFrame) -> DataFrame:
         et.alias("event"),
         f.getItem("username").alias("username"),
         f.getItem("password").alias("password"),
+        first_segment("file_path").alias("sensor"),
     )
     d = d.withColumn(
         "attempt",
@@ -35,7 +37,7 @@ def unified_events(decoy: DataFrame, cowrie: DataFrame) -> DataFrame:
     )
     c = cowrie.select(
         F.lit("cowrie").alias("route"), F.col("src_ip").alias("ip"), "ts", F.col("eventid").alias("event"),
-        "username", "password",
+        "username", "password", first_segment("file_path").alias("sensor"),
     )
     c = c.withColumn("attempt", F.coalesce(F.col("event").startswith("cowrie.login."), F.lit(False))).withColumn(
         "success", F.coalesce(F.col("event") == "cowrie.login.success", F.lit(False))
@@ -129,3 +131,63 @@ def successful_logins(decoy_ssh: DataFrame, cowrie: DataFrame) -> DataFrame:
     return s.unionByName(c).groupBy("route", "ip", "username", "password").agg(
         F.count(F.lit(1)).alias("logins"), F.min("ts").alias("first_login")
     )
+
+
+#: An address that is quiet for longer than this starts a new episode.
+QUIET_MINUTES = 30
+
+
+def attack_episodes(unified: DataFrame) -> DataFrame:
+    """Each address's activity, split where it was quiet for more than ``QUIET_MINUTES``.
+
+    Events within the same half hour of the clock always belong together, so they
+    are summed up first, wherever they are read.  What remains of even the busiest
+    address is one row for each half hour, and only these rows are put in order.
+    """
+    seen = unified.filter(F.col("ip").isNotNull() & F.col("ts").isNotNull())
+    slot = F.floor(F.unix_seconds("ts") / F.lit(QUIET_MINUTES * 60)).alias("slot")
+    slots = seen.groupBy("ip", slot).agg(
+        F.min("ts").alias("started_at"),
+        F.max("ts").alias("ended_at"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if("attempt").alias("attempts"),
+        F.count_if("success").alias("successes"),
+        F.collect_set("sensor").alias("sensors"),
+    )
+    order = Window.partitionBy("ip").orderBy("slot")
+    quiet = F.col("started_at") - F.lag("ended_at").over(order)
+    starts = (quiet > F.make_dt_interval(mins=F.lit(QUIET_MINUTES))).cast("int")
+    episodes = slots.withColumn("starts", F.coalesce(starts, F.lit(1))).withColumn("episode", F.sum("starts").over(order))
+    return episodes.groupBy("ip", "episode").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        *[F.sum(c).alias(c) for c in ("events", "attempts", "successes")],
+        F.size(F.array_distinct(F.flatten(F.collect_list("sensors")))).cast("long").alias("sensors"),
+    ).drop("episode")
+
+
+def revealed_credentials(decoy_web: DataFrame) -> DataFrame:
+    """``username, password, ip, ts`` of each stored credential that a search on the decoy site showed."""
+    found = F.from_json(F.col("fields").getItem("search_results"), "array<struct<username: string, password: string>>")
+    shown = decoy_web.filter(F.col("event_type") == "search").select(
+        F.col("client_ip").alias("ip"), event_ts(F.col("timestamp")).alias("ts"), F.explode(found).alias("item")
+    )
+    return shown.select("item.username", "item.password", "ip", "ts").dropna(subset=["username", "password", "ts"])
+
+
+def leaked_credential_use(revealed: DataFrame, unified: DataFrame) -> DataFrame:
+    """Which revealed credentials were tried on an SSH decoy later, and how often by someone who had seen them.
+
+    One row for each username and password with an attempt after ``exposed_at``, when
+    a search first showed them.  Rows without a time are ignored.
+    """
+    pair = ["username", "password"]
+    per_viewer = revealed.groupBy(*pair, "ip").agg(F.min("ts").alias("viewed_at"))
+    exposed = per_viewer.groupBy(*pair).agg(F.min("viewed_at").alias("exposed_at"), F.count("ip").alias("viewers"))
+    tried = unified.filter(F.col("attempt") & (F.col("route") != "web") & F.col("ts").isNotNull()).select(*pair, "ip", "ts")
+    later = tried.join(exposed, pair).filter(F.col("ts") > F.col("exposed_at")).join(per_viewer, [*pair, "ip"], "left")
+    return later.groupBy(*pair, "exposed_at", "viewers").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("ts") > F.col("viewed_at")).alias("viewer_attempts"),
+        F.min("ts").alias("first_attempt"),
+    )

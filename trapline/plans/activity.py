@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapline.operators import agents, approx, archive, clusters, commands, frequency, profiles
+from trapline.operators import agents, approx, archive, clusters, commands, frequency, profiles, trends
 from trapline.operators.routing import route_of
-from trapline.plans import enrichment
+from trapline.plans import enrichment, ingest
 from trapline.plans.inputs import cowrie_events, decoy_events, route_events
 from trapline.plans.reports import all_credentials, keyed_addresses
 from trapline.session import new_output_dir
@@ -119,6 +119,38 @@ def approx_top_values(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_top_values(pairs)
 
 
+def _all_events(spark: SparkSession, base: str) -> DataFrame:
+    return profiles.unified_events(decoy_events(spark, base), cowrie_events(spark, base))
+
+
+def attack_episodes(spark: SparkSession, base: str) -> DataFrame:
+    return profiles.attack_episodes(_all_events(spark, base))
+
+
+def leaked_credential_use(spark: SparkSession, base: str) -> DataFrame:
+    revealed = profiles.revealed_credentials(route_events(spark, base, "web"))
+    return profiles.leaked_credential_use(revealed, _all_events(spark, base))
+
+
+def session_timeline(spark: SparkSession, base: str) -> DataFrame:
+    return commands.session_timeline(read_table(spark, base, "conn_events"), read_table(spark, base, "shell_chunks"))
+
+
+def command_playbooks(spark: SparkSession, base: str) -> DataFrame:
+    return commands.command_playbooks(read_table(spark, base, "conn_events"), read_table(spark, base, "shell_chunks"))
+
+
+def download_sources(spark: SparkSession, base: str) -> DataFrame:
+    return commands.download_sources(route_events(spark, base, "ssh"), cowrie_events(spark, base))
+
+
+def daily_trends(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Bring the event table in ``store`` up to date, a new one unless it is named, and report from it."""
+    store = store or new_output_dir(spark, "event_store")
+    ingest.ingest_lines(read_table(spark, base, "decoy_lines"), store)
+    return trends.daily_trends(ingest.event_table(spark, store))
+
+
 # Expected results as SQL over the stored tables, for checking the jobs above.
 ARCHIVED_LOG_FILES_SQL = r"""
 WITH f AS (

@@ -1,8 +1,8 @@
 """IP enrichment jobs: which addresses need a lookup, fetching, cache snapshots.
 
 Each job reads the stored cache, looks up only what it must through the
-supplied lookup, writes the answers once, and writes the merged cache as a
-new snapshot folder; the snapshot being read is never overwritten.
+supplied lookup, writes the answers once, and saves the merged cache as a new
+version; the version being read is never overwritten.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from trapline.operators import enrich
 from trapline.operators.lookup import Lookup, table_lookup
 from trapline.operators.routing import COWRIE, route_of
 from trapline.plans.inputs import cowrie_events, decoy_events
-from trapline.session import new_output_dir
+from trapline.session import new_output_dir, stored
+from trapline.sources import logs
+from trapline.sources.snapshots import latest_version, save_version
 from trapline.sources.tables import read_table
 
 
@@ -42,24 +44,52 @@ def fetch_and_store(needed: DataFrame, lookup: Lookup) -> DataFrame:
     return _write_once(enrich.fetch_ip_info(needed, lookup), "ip_answers")
 
 
-def store_cache(cache: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Write the merged cache as a new snapshot and read it back."""
-    return _write_once(enrich.upsert_ip_info(cache, fetched), "ip_cache")
+def store_cache(cache: DataFrame, fetched: DataFrame, store: str | None = None) -> DataFrame:
+    """Write the merged cache as the latest version of ``store`` and read it back."""
+    store = store or new_output_dir(cache.sparkSession, "ip_cache")
+    return save_version(enrich.upsert_ip_info(cache, fetched), store)
 
 
-def enrich_addresses(addresses: DataFrame, cache: DataFrame, lookup: Lookup) -> tuple[DataFrame, DataFrame]:
-    """Records for ``(route, ip)`` rows and the saved cache snapshot.
+def enrich_addresses(
+    addresses: DataFrame, cache: DataFrame, lookup: Lookup, store: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Records for ``(route, ip)`` rows and the saved cache.
 
-    Only addresses without a valid entry are fetched; the merged snapshot
-    then holds a record for every address.
+    Only addresses without a valid entry are fetched; the saved cache then holds a
+    record for every address.  A run with the same ``store`` starts from what the
+    last one saved, and from ``cache`` if there is nothing yet, so it looks up only
+    new and rate-limited addresses.
     """
-    ips = addresses.filter(F.col("ip").isNotNull())
-    needed = enrich.ips_needing_lookup(ips, cache)
-    fetched = fetch_and_store(needed, lookup)
-    saved = store_cache(cache, fetched)
+    known = latest_version(cache.sparkSession, store) if store else None
+    ips = stored(addresses.filter(F.col("ip").isNotNull()), "addresses")
+    needed = enrich.ips_needing_lookup(ips, known or cache)
+    saved = store_cache(known or cache, fetch_and_store(needed, lookup), store)
     records = enrich.entry_columns(saved, ["city", "org"])
-    enriched = ips.join(records, "ip", "left").select("route", "ip", "country", "status", "city", "org")
-    return enriched, saved
+    return ips.join(records, "ip", "left").select("route", "ip", "country", "status", "city", "org"), saved
+
+
+WEEKLY_RUNS = "week date, addresses long, lookups long, rate_limited long, empty long, cached long"
+
+
+def enrich_weeks(lines: DataFrame, cache: DataFrame, lookup: Lookup, store: str) -> DataFrame:
+    """Enrich the addresses of shipped decoy ``lines`` in one run for each week, and report what each run looked up.
+
+    Weeks begin on Monday and go by ``shipped_at``.  Each run starts from the cache
+    that the one before saved in ``store``, the first one of all from ``cache``.
+    """
+    spark = lines.sparkSession
+    dated = lines.withColumn("week", F.to_date(F.date_trunc("week", "shipped_at")))
+    runs = []
+    for (week,) in dated.select("week").distinct().orderBy("week").collect():
+        events = logs.read_mixed_log(dated.filter(F.col("week") == F.lit(week)).drop("week"))
+        addresses = stored(events.select(F.col("client_ip").alias("ip")).filter("ip is not null").distinct(), "week_addresses")
+        known = latest_version(spark, store) or cache
+        fetched = fetch_and_store(enrich.ips_needing_lookup(addresses, known), lookup)
+        saved = store_cache(known, fetched, store)
+        limited = F.col("status").eqNullSafe(enrich.RATE_LIMITED)
+        counts = enrich.entry_columns(fetched).agg(F.count(F.lit(1)), F.count_if(limited), F.count_if(F.col("entry") == "{}")).first()
+        runs.append((week, addresses.count(), *counts, saved.count()))
+    return spark.createDataFrame(runs, WEEKLY_RUNS)
 
 
 def refresh_rate_limited(cache: DataFrame, lookup: Lookup) -> DataFrame:
@@ -100,11 +130,16 @@ def upsert_ip_info_job(spark: SparkSession, base: str) -> DataFrame:
     return enrich.entry_columns(store_cache(cache, fetched)).select("ip", "entry", "country", "status")
 
 
-def enrich_distinct_ips_job(spark: SparkSession, base: str) -> DataFrame:
-    enriched, _ = enrich_addresses(
-        route_addresses(spark, base), read_table(spark, base, "ip_cache"), service_lookup(spark, base)
-    )
-    return enriched
+def enrich_distinct_ips_job(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Attributes of every decoy's addresses; runs that share a ``store`` continue from each other's cache."""
+    cache, lookup = read_table(spark, base, "ip_cache"), service_lookup(spark, base)
+    return enrich_addresses(route_addresses(spark, base), cache, lookup, store)[0]
+
+
+def weekly_ip_enrichment(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """One enrichment run for each week of shipped decoy lines, in a new store unless one is named."""
+    tables = [read_table(spark, base, name) for name in ("decoy_lines", "ip_cache")]
+    return enrich_weeks(*tables, service_lookup(spark, base), store or new_output_dir(spark, "weekly_ip_cache"))
 
 
 def refresh_rate_limited_job(spark: SparkSession, base: str) -> DataFrame:

@@ -13,12 +13,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from trapline.functions.text import first_segment
 from trapline.operators.routing import route_of
 from trapline.sources import logs
 from trapline.sources.schemas import DECOY_LINES
+from trapline.sources.snapshots import read_or_none
 
 INGESTED_COLUMNS = [
     "file_path", "line_no", "seq", "sensor", "day", "route", "source", "client_ip", "event_type",
@@ -49,15 +49,6 @@ def with_location(df: DataFrame) -> DataFrame:
     return df.withColumn("sensor", sensor_of(F.col("file_path"))).withColumn("day", day_of(F.col("file_path")))
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def file_ranks(files: DataFrame) -> DataFrame:
     """Dense rank of each distinct file path in code-point order.
 
@@ -77,10 +68,10 @@ def ingest_lines(lines: DataFrame, store: str) -> DataFrame:
     events_dir = os.path.join(store, "events")
     rejects_dir = os.path.join(store, "rejects")
     latest = with_location(logs.latest_copies(lines))
-    for stored in (_read_or_none(spark, events_dir, EVENT_SCHEMA), _read_or_none(spark, rejects_dir, REJECT_SCHEMA)):
+    for stored in (read_or_none(spark, events_dir, EVENT_SCHEMA), read_or_none(spark, rejects_dir, REJECT_SCHEMA)):
         if stored is not None:
-            keys = stored.select("sensor", "day", "file_path", "line_no")
-            latest = latest.join(keys, ["sensor", "day", "file_path", "line_no"], "left_anti")
+            same = [latest[c].eqNullSafe(stored[c]) for c in ("sensor", "day", "file_path", "line_no")]  # an unrotated file has no day
+            latest = latest.join(stored, same, "left_anti")
     classified = logs.classify_lines(latest).persist()
     try:
         events = (
@@ -104,13 +95,18 @@ def ingest_lines(lines: DataFrame, store: str) -> DataFrame:
     return stored_events(spark, store)
 
 
+def event_table(spark: SparkSession, store: str) -> DataFrame:
+    """The events in ``store`` as they are stored; filters on ``sensor`` and ``day`` choose the folders to read."""
+    return spark.read.schema(EVENT_SCHEMA).parquet(os.path.join(store, "events"))
+
+
 def stored_events(spark: SparkSession, store: str) -> DataFrame:
     """All events in ``store``, numbered by ``seq`` in file and line order.
 
     Files can arrive late and change the order of those already stored, so the
     numbers are made when the table is read.
     """
-    events = spark.read.schema(EVENT_SCHEMA).parquet(os.path.join(store, "events"))
+    events = event_table(spark, store)
     ranks = file_ranks(events.select("file_path").distinct())
     seq = F.shiftleft(F.col("_file_rank"), LINE_BITS) + F.col("line_no")
     return events.join(ranks, "file_path").withColumn("seq", seq).select(*INGESTED_COLUMNS)

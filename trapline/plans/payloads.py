@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapline.operators import payloads
+from trapline.operators import families, payloads
 from trapline.operators.lookup import Lookup, table_lookup
 from trapline.session import new_output_dir
+from trapline.sources.snapshots import latest_version, save_version
 from trapline.sources.tables import read_table
 
 
@@ -77,6 +78,35 @@ def duplicate_payloads(spark: SparkSession, base: str) -> DataFrame:
     return payloads.duplicate_payloads(files(spark, base))
 
 
+def payload_families(spark: SparkSession, base: str) -> DataFrame:
+    return families.payload_families(files(spark, base))
+
+
+SCAN_RUN = "files long, lookups long, reported long, stored long"
+
+
+def scan_uploads(uploads: DataFrame, results: DataFrame, lookup: Lookup, store: str) -> DataFrame:
+    """Scan the ``uploads`` now in the decoys' folders (as read by ``read_upload_folders``), and count what was done.
+
+    The run continues from the results and the looked-up digests that the last one
+    saved in ``store``; the first one starts from ``results``.  Digests that an earlier
+    run looked up are not looked up again.
+    """
+    spark = uploads.sparkSession
+    hashes = _write_once(payloads.hash_payloads(payloads.read_payload_files(uploads), ["sha256"]), "payload_hashes")
+    known = latest_version(spark, f"{store}/reports")
+    new = hashes.select("digest").distinct()
+    if known:
+        new = new.join(known, "digest", "left_anti")
+    found = _write_once(payloads.fetch_hash_reports(new, lookup), "hash_reports")
+    reports = save_version(known.unionByName(found) if known else found, f"{store}/reports")
+    scanned = hashes.join(reports, "digest", "left").select("path", "report")
+    merged = payloads.upsert_scan_results(latest_version(spark, f"{store}/results") or results, scanned)
+    saved = save_version(merged, f"{store}/results")
+    counts = saved.agg(F.count_if("updated"), F.count_if(F.col("updated") & F.col("report").isNotNull()), F.count(F.lit(1))).first()
+    return spark.createDataFrame([(counts[0], found.count(), counts[1], counts[2])], SCAN_RUN)
+
+
 # Expected results as SQL over the stored tables, for checking the jobs above.
 UPLOAD_FILES_SQL = r"""
 SELECT path,

@@ -23,6 +23,10 @@ VAULT_ITEMS = _struct(
     ("id", _L), ("user_id", _L), ("website", _S), ("username", _S), ("password", _S), ("date_created", _TS)
 )
 SHELL_CHUNKS = _struct(("conn_id", _S), ("seq", _L), ("received_at", _TS), ("chunk", _B))
+CONN_EVENTS = _struct(
+    ("conn_id", _S), ("event_no", _L), ("event_time", _TS), ("event_type", _S), ("client_ip", _S), ("port", _L),
+    ("username", _S), ("password", _S), ("kind", _S),
+)
 AGENT_RULES = _struct(("priority", T.IntegerType()), ("pattern", _S), ("label", _S))
 HOST_FILES = PAYLOAD_FILES
 
@@ -37,6 +41,7 @@ TABLES = {
     "site_users": SITE_USERS,
     "vault_items": VAULT_ITEMS,
     "shell_chunks": SHELL_CHUNKS,
+    "conn_events": CONN_EVENTS,
     "agent_rules": AGENT_RULES,
     "host_files": HOST_FILES,
 }
