@@ -6,7 +6,9 @@ import datetime
 import os
 import tempfile
 
-from trapline.operators import commands
+from trapline.operators import commands, distinct, frequency, routing
+from trapline.operators.quality import log_quality
+from trapline.sources import logs
 from trapline.streaming import jobs
 
 T0 = datetime.datetime(2026, 3, 2)
@@ -37,21 +39,65 @@ def test_stream_assembly_out_of_order_and_restart(spark):
     assert got == {("a", 0, "ls", "ls"), ("a", 1, "pwd", "pwd"), ("b", 0, "exit", "exit")}
 
 
-def test_stream_ingest_drops_reshipped_lines(spark):
+LINES = "file_path string, line_no bigint, shipped_at timestamp_ntz, value string"
+
+
+def _shipments():
+    """Made-up decoy log lines in three shipments; later ones ship some lines again, changed or not, and in any order."""
+    day, event = datetime.timedelta(days=1), '{"client_ip": "%s", "username": "%s", "event_type": "x"}'
+    access = '10.0.0.2 - - [03/Mar/2026 00:00:00] "GET / HTTP/1.1" 200 -'
+    path, other = "d1/hp-ssh.log.2026-03-02", "d1/hp-ssh.log"
+    first = [(path, 1, T0, event % ("10.0.0.1", "a")), (path, 2, T0, "free text"), (path, 3, T0, event % ("10.0.0.3", "b")),
+             (path, 3, T0, event % ("10.0.0.3", "b")), (path, 4, T0 + 5 * day, event % ("10.0.0.4", "new")), (path, 5, T0, " ")]
+    second = [(path, 1, T0 + 3 * day, event % ("10.0.0.1", "a")), (path, 2, T0 + 3 * day, event % ("10.0.0.5", "was text")),
+              (path, 3, T0 + 3 * day, "now text"), (path, 4, T0, event % ("10.0.0.6", "old")), (other, 1, T0, access)]
+    third = [(path, 3, T0 + 4 * day, "\t"), (path, 2, T0 + 4 * day, access), (other, 1, T0 + day, access), (path, 2000, T0, "late text"),
+             (path, 5, T0 - day, event % ("10.0.0.7", "older"))]
+    return first, second, third
+
+
+def _run_after_each_shipment(spark, job):
     work = tempfile.mkdtemp(prefix="stream-test-")
     os.makedirs(os.path.join(work, "landing"))
-    schema = "file_path string, line_no bigint, shipped_at timestamp_ntz, value string"
-    # Made-up decoy log lines for the test; the second file re-ships line 1.
-    lines = [("d1/hp-ssh.log.2026-03-02", 1, T0, '{"client_ip": "10.0.0.1", "event_type": "x"}'),
-             ("d1/hp-ssh.log.2026-03-02", 2, T0, "free text")]
-    again = [("d1/hp-ssh.log.2026-03-02", 1, T0 + datetime.timedelta(days=3), '{"client_ip": "10.0.0.1", "event_type": "x"}'),
-             ("d1/hp-ssh.log.2026-03-03", 1, T0, '10.0.0.2 - - [03/Mar/2026 00:00:00] "GET / HTTP/1.1" 200 -')]
-    _land(spark, lines, schema, work, "f1")
-    _land(spark, again, schema, work, "f2")
-    rows = jobs.stream_ingest(spark, os.path.join(work, "landing"), work).collect()
-    assert sorted((r.file_path, r.line_no, r.source, r.route) for r in rows) == [
-        ("d1/hp-ssh.log.2026-03-02", 1, "json", "ssh"),
-        ("d1/hp-ssh.log.2026-03-03", 1, "access", "web"),
-    ]
-    rerun = jobs.stream_ingest(spark, os.path.join(work, "landing"), work).collect()
-    assert len(rerun) == 2
+    for i, rows in enumerate(_shipments()):
+        _land(spark, rows, LINES, work, f"f{i}")
+        job(os.path.join(work, "landing"), work)
+    every = spark.createDataFrame([r for rows in _shipments() for r in rows], LINES)
+    return every, job(os.path.join(work, "landing"), work), work
+
+
+def _rows(df, columns):
+    return sorted(str(tuple(r)) for r in df.select(*columns).collect())
+
+
+def test_stream_ingest_equals_batch(spark):
+    lines, events, work = _run_after_each_shipment(spark, lambda landing, work: jobs.stream_ingest(spark, landing, work))
+    columns = ["file_path", "line_no", "source", "client_ip", "timestamp", "fields"]
+    assert _rows(events, columns) == _rows(logs.read_mixed_log(lines), columns)
+    rejects = jobs.current_rejects(spark, f"{work}/store")
+    assert _rows(rejects, ["file_path", "line_no", "value"]) == _rows(logs.mixed_log_rejects(lines), ["file_path", "line_no", "value"])
+
+
+def test_stream_quality_equals_batch(spark):
+    lines, quality, _ = _run_after_each_shipment(spark, lambda landing, work: jobs.stream_log_quality(spark, landing, work))
+    batch = log_quality(lines)
+    assert _rows(quality, batch.columns) == _rows(batch, batch.columns)
+
+
+def test_stream_counts_equal_batch(spark):
+    lines, counts, _ = _run_after_each_shipment(spark, lambda landing, work: jobs.stream_frequency_counts(spark, landing, work))
+    events = logs.read_mixed_log(lines)
+    batch = [f"('{route}', {str(tuple(r))[1:]}" for route in ("ssh", "web") for r in
+             frequency.frequency_counts(routing.events_for(events, route), frequency.default_keys(route)).collect()]
+    assert _rows(counts, ["route", "field", "value", "count"]) == sorted(batch)
+
+
+def test_stream_addresses_are_taken_back(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    os.makedirs(os.path.join(work, "cowrie"))
+    none = spark.createDataFrame([], "file_path string, line_no long, value string")
+    none.coalesce(1).write.mode("append").parquet(os.path.join(work, "cowrie"))
+    job = lambda landing, at: jobs.stream_distinct_ips(spark, landing, os.path.join(work, "cowrie"), at)
+    lines, counts, _ = _run_after_each_shipment(spark, job)
+    keyed = logs.read_mixed_log(lines).select(routing.route_of().alias("route"), "client_ip")
+    assert {tuple(r) for r in counts.collect()} == {tuple(r) for r in distinct.distinct_counts(keyed.withColumnRenamed("client_ip", "ip")).collect()}

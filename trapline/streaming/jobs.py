@@ -1,60 +1,60 @@
-"""Streaming jobs: ingest, counts, distinct addresses, enrichment, payload scans, keystrokes.
+"""Streaming jobs: ingest, quality, counts, distinct addresses, enrichment, payload scans, keystrokes.
 
 Every job reads an arriving folder of Parquet files with an explicit schema,
 checkpoints its progress, and runs with ``availableNow`` so a run processes
 what has arrived and stops; running again (or after a crash) resumes from the
 checkpoint.  Micro-batches write their results to tables partitioned by
 ``batch_id`` with dynamic partition overwrite, so a batch replayed after a
-failure replaces its own output instead of adding to it.  Lines already
-ingested are found by an anti-join against the stored event table, so a line
-shipped again never counts twice.
+failure replaces its own output instead of adding to it.
+
+A line can be shipped again with another text.  The stream's state knows its
+earlier version (see ``lines``), so counts take back what that one added, and the
+stored event gives way to the new one.
 """
 
 from __future__ import annotations
 
 import json
-import os
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.utils import AnalysisException
 
 from trapline.functions.commands import command_class
 from trapline.operators import enrich, frequency, payloads
 from trapline.operators.lookup import Lookup
-from trapline.operators.routing import COWRIE, route_of
-from trapline.plans.ingest import with_location
+from trapline.operators.routing import COWRIE, SSH, WEB, route_of
 from trapline.sources import cowrie, logs
 from trapline.sources.schemas import COWRIE_LINES, DECOY_LINES, PAYLOAD_FILES, SHELL_CHUNKS
+from trapline.sources.snapshots import read_or_none
+from trapline.streaming.lines import line_changes
 
 STREAM_EVENT_COLUMNS = [
     "file_path", "line_no", "sensor", "day", "route", "source", "client_ip", "event_type", "honeypot_type",
     "timestamp", "fields",
 ]
+EVENTS = (
+    "file_path string, line_no long, route string, source string, client_ip string, event_type string, honeypot_type string, "
+    "timestamp string, fields map<string,string>, version int, sensor string, day date, batch_id int"
+)
+REJECTS = "file_path string, line_no long, value string, version int, sensor string, day date, batch_id int"
+REPLACED = "file_path string, line_no long, version int, sensor string, day date, batch_id int"
 # Arrived files taken per micro-batch.
 FILES_PER_BATCH = 8
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    got = _read(spark, path)
-    return got if got is not None else spark.createDataFrame([], schema)
+    got = read_or_none(spark, path, schema)
+    return spark.createDataFrame([], schema) if got is None else got
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str] | None = None) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, partitions: tuple[str, ...] = ()) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", *(partitions or []))
+        .partitionBy(*partitions, "batch_id")
         .parquet(path)
     )
 
@@ -69,156 +69,184 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def read_lines_stream(spark: SparkSession, landing: str, schema=DECOY_LINES, files_per_batch: int = 8) -> DataFrame:
+def read_lines_stream(spark: SparkSession, landing: str, schema=DECOY_LINES, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def _new_events(batch: DataFrame, store: str, batch_id: int) -> DataFrame:
-    """Parse a batch of lines, keep lines not stored by an earlier batch, and store them."""
-    spark = batch.sparkSession
-    latest = with_location(logs.latest_copies(batch))
-    stored = _read(spark, os.path.join(store, "events"))
-    if stored is not None:
-        earlier = stored.filter(F.col("batch_id") != batch_id).select("sensor", "day", "file_path", "line_no")
-        latest = latest.join(earlier, ["sensor", "day", "file_path", "line_no"], "left_anti")
-    classified = logs.classify_lines(latest)
-    events = logs.events_of(classified, ["sensor", "day"]).withColumn("route", route_of()).select(*STREAM_EVENT_COLUMNS)
-    rejects = classified.filter(F.col("kind") == "reject").select("file_path", "line_no", "sensor", "day", "value")
-    _write_batch(events, os.path.join(store, "events"), batch_id)
-    _write_batch(rejects, os.path.join(store, "rejects"), batch_id)
-    written = _read(spark, os.path.join(store, "events"))
-    if written is None:
-        return events.limit(0).withColumn("batch_id", F.lit(batch_id))
-    return written.filter(F.col("batch_id") == batch_id)
+def _current(spark: SparkSession, store: str, name: str, schema: str) -> DataFrame:
+    """The rows of a stored table whose line was not replaced since; replaced lines are few."""
+    replaced = _read_or_empty(spark, f"{store}/replaced", REPLACED).select("file_path", "line_no", "version")
+    return _read_or_empty(spark, f"{store}/{name}", schema).join(replaced, ["file_path", "line_no", "version"], "left_anti")
+
+
+def current_events(spark: SparkSession, store: str) -> DataFrame:
+    """The events that the streaming ingest has stored, each from the copy of its line shipped last."""
+    return _current(spark, store, "events", EVENTS).select(*STREAM_EVENT_COLUMNS)
+
+
+def current_rejects(spark: SparkSession, store: str) -> DataFrame:
+    """The stored lines that are neither blank nor an event, by the same rule."""
+    return _current(spark, store, "rejects", REJECTS).select("file_path", "line_no", "sensor", "day", "value")
+
+
+def _store(changes: DataFrame, store: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Store the new events, rejects and replaced versions of a batch; return its new and its replaced events."""
+    spark, place = changes.sparkSession, ("sensor", "day")
+    changes = changes.persist()
+    try:
+        lines = logs.classify_lines(changes.filter("value is not null").drop("kind", "old_kind"))
+        events = logs.events_of(lines, ["version", *place]).withColumn("route", route_of())
+        _write_batch(events, f"{store}/events", batch_id, place)
+        rejects = lines.filter("kind = 'reject'").select("file_path", "line_no", "value", "version", *place)
+        _write_batch(rejects, f"{store}/rejects", batch_id, place)
+        replaced = changes.filter("value is not null and old_version > 0")
+        replaced = replaced.select("file_path", "line_no", F.col("old_version").alias("version"), *place)
+        _write_batch(replaced, f"{store}/replaced", batch_id, place)
+    finally:
+        changes.unpersist()
+    stored = _read_or_empty(spark, f"{store}/events", EVENTS)
+    gone = _read_or_empty(spark, f"{store}/replaced", REPLACED).filter(F.col("batch_id") == batch_id)
+    same = [stored[c].eqNullSafe(gone[c]) for c in ("sensor", "day", "file_path", "line_no", "version")]
+    return stored.filter(F.col("batch_id") == batch_id), stored.join(gone, same, "left_semi")
 
 
 def stream_ingest(spark: SparkSession, landing: str, work: str) -> DataFrame:
     """Ingest arriving decoy lines into ``work``/store; return the stored events."""
-    store = os.path.join(work, "store")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _new_events(batch, store, batch_id)
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        _store(changes, f"{work}/store", batch_id)
+
+    _run(line_changes(read_lines_stream(spark, landing)), handle, f"{work}/checkpoint")
+    return current_events(spark, f"{work}/store")
+
+
+QUALITY = ("lines", "json", "access", "rejects", "blank", "copies", "late")
 
-    _run(read_lines_stream(spark, landing), handle, os.path.join(work, "checkpoint"))
-    return spark.read.parquet(os.path.join(store, "events")).select(*STREAM_EVENT_COLUMNS)
+
+def stream_log_quality(spark: SparkSession, landing: str, work: str) -> DataFrame:
+    """Keep lines, kinds, copies and late shipments per ``(sensor, day)`` current; publish them after each batch."""
+    deltas, published = f"{work}/quality_deltas", f"{work}/quality"
+    schema = f"sensor string, day date, {', '.join(f'{c} long' for c in QUALITY)}, batch_id int"
+
+    def current() -> DataFrame:
+        sums = [F.sum(c).alias(c) for c in QUALITY]
+        return _read_or_empty(spark, deltas, schema).groupBy("sensor", "day").agg(*sums)
+
+    def gained(kind: str):
+        return F.count_if(F.col("kind") == kind) - F.count_if(F.col("old_kind") == kind)
+
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        new = changes.groupBy("sensor", "day").agg(
+            F.count_if(F.col("old_version") == 0).alias("lines"),
+            gained("json").alias("json"),
+            gained("access").alias("access"),
+            gained("reject").alias("rejects"),
+            gained("blank").alias("blank"),
+            F.sum("copies").alias("copies"),
+            F.sum("late").alias("late"),
+        )
+        _write_batch(new, deltas, batch_id)
+        _write_batch(current(), published, batch_id)
+
+    _run(line_changes(read_lines_stream(spark, landing)), handle, f"{work}/checkpoint")
+    return current()
 
 
 def stream_frequency_counts(spark: SparkSession, landing: str, work: str, n: int = frequency.TOP_N) -> DataFrame:
     """Keep SSH and web frequency tables current; publish top-``n`` shares after each batch."""
-    store = os.path.join(work, "store")
-    deltas = os.path.join(work, "count_deltas")
-    shares = os.path.join(work, "top_shares")
+    deltas, shares = f"{work}/count_deltas", f"{work}/top_shares"
 
     def current() -> DataFrame:
-        d = _read_or_empty(spark, deltas, "route string, field string, value string, count bigint")
-        return d.groupBy("route", "field", "value").agg(F.sum("count").cast("bigint").alias("count"))
+        d = _read_or_empty(spark, deltas, "route string, field string, value string, count long, batch_id int")
+        return d.groupBy("route", "field", "value").agg(F.sum("count").alias("count")).filter("count > 0")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _new_events(batch, store, batch_id)
-        parts = []
-        for route in ("ssh", "web"):
-            ev = new.filter(F.col("route") == route)
-            parts.append(frequency.count_pairs(frequency.key_pairs(ev, frequency.default_keys(route))).withColumn(
-                "route", F.lit(route)))
-        _write_batch(parts[0].unionByName(parts[1]), deltas, batch_id)
-        top = frequency.with_share(frequency.top_n(current(), n, ["route"]), ["route"])
-        top.write.mode("overwrite").parquet(shares)
-
-    _run(read_lines_stream(spark, landing), handle, os.path.join(work, "checkpoint"))
-    return current().select("route", "field", "value", "count")
-
-
-def _address_stream(spark: SparkSession, decoy_landing: str, cowrie_landing: str) -> DataFrame:
-    d = read_lines_stream(spark, decoy_landing).select(
-        F.lit("decoy").alias("origin"), "file_path", "line_no", "shipped_at", "value"
-    )
-    c = read_lines_stream(spark, cowrie_landing, COWRIE_LINES).select(
-        F.lit("cowrie").alias("origin"), "file_path", "line_no", F.lit(None).cast("timestamp_ntz").alias("shipped_at"),
-        "value",
-    )
-    return d.unionByName(c)
+    def counts(events: DataFrame, sign: int) -> DataFrame:
+        parts = [
+            frequency.count_pairs(frequency.key_pairs(events.filter(F.col("route") == route), frequency.default_keys(route))).select(
+                F.lit(route).alias("route"), "field", "value", (F.col("count") * sign).alias("count")
+            )
+            for route in (SSH, WEB)
+        ]
+        return parts[0].union(parts[1])
 
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        new, gone = _store(changes, f"{work}/store", batch_id)
+        _write_batch(counts(new, 1).union(counts(gone, -1)), deltas, batch_id)
+        _write_batch(frequency.with_share(frequency.top_n(current(), n, ["route"]), ["route"]), shares, batch_id)
 
-def _batch_addresses(batch: DataFrame) -> DataFrame:
-    """``(route, ip)`` of events carrying their decoy's address key (null kept)."""
-    d = logs.read_mixed_log(batch.filter(F.col("origin") == "decoy").drop("origin")).filter(
-        F.map_contains_key("fields", "client_ip")
-    ).select(route_of().alias("route"), F.col("client_ip").alias("ip"))
-    c = cowrie.parse_cowrie(batch.filter(F.col("origin") == "cowrie").drop("origin", "shipped_at")).filter(
-        F.map_contains_key("fields", "src_ip")
-    ).select(F.lit(COWRIE).alias("route"), F.col("fields").getItem("src_ip").alias("ip"))
-    return d.unionByName(c).distinct()
+    _run(line_changes(read_lines_stream(spark, landing)), handle, f"{work}/checkpoint")
+    return current()
 
 
-def _add_addresses(batch: DataFrame, seen_dir: str, batch_id: int) -> DataFrame:
-    spark = batch.sparkSession
-    new = _batch_addresses(batch)
-    seen = _read(spark, seen_dir)
-    if seen is not None:
-        earlier = seen.filter(F.col("batch_id") != batch_id).select("route", "ip")
-        new = new.join(earlier, (new["route"] == earlier["route"]) & new["ip"].eqNullSafe(earlier["ip"]), "left_anti")
-    _write_batch(new, seen_dir, batch_id)
-    return _read_or_empty(spark, seen_dir, "route string, ip string, batch_id int").filter(
-        F.col("batch_id") == batch_id
-    ).select("route", "ip")
+ADDRESSES = "route string, ip string, events long, origin string, batch_id int"
 
 
-def stream_distinct_ips(spark: SparkSession, decoy_landing: str, cowrie_landing: str, work: str) -> DataFrame:
-    """Keep the set of ``(route, address)`` pairs; counts per route come from it."""
-    seen_dir = os.path.join(work, "addresses")
+def _addresses(spark: SparkSession, work: str) -> DataFrame:
+    """The distinct ``(route, ip)`` of all events that have their decoy's address key (null kept)."""
+    seen = _read_or_empty(spark, f"{work}/addresses", ADDRESSES).groupBy("route", "ip").agg(F.sum("events").alias("events"))
+    return seen.filter("events > 0").select("route", "ip")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _add_addresses(batch, seen_dir, batch_id)
 
-    _run(_address_stream(spark, decoy_landing, cowrie_landing), handle, os.path.join(work, "checkpoint"))
-    seen = spark.read.parquet(seen_dir)
-    return seen.groupBy("route").agg(
-        (F.count_distinct("ip") + F.max(F.col("ip").isNull().cast("int"))).cast("bigint").alias("distinct_values"),
-        F.count_distinct("ip").cast("bigint").alias("distinct_non_null"),
+def _follow_addresses(spark: SparkSession, decoy_landing: str, cowrie_landing: str, work: str, then=None) -> None:
+    """Add up the events of each address as they arrive; ``then(rows, batch)`` sees each batch's new ones."""
+
+    def count(events: DataFrame, key: str, sign: int = 1) -> DataFrame:
+        keyed = events.filter(F.map_contains_key("fields", key)).select("route", F.col("fields").getItem(key).alias("ip"))
+        return keyed.groupBy("route", "ip").agg((F.count(F.lit(1)) * sign).alias("events"))
+
+    def add(rows: DataFrame, origin: str, batch_id: int) -> None:
+        _write_batch(rows.withColumn("origin", F.lit(origin)), f"{work}/addresses", batch_id, ("origin",))
+        if then:
+            batch = (F.col("origin") == origin) & (F.col("batch_id") == batch_id)
+            then(_read_or_empty(spark, f"{work}/addresses", ADDRESSES).filter(batch), f"{origin}-{batch_id}")
+
+    def decoy(changes: DataFrame, batch_id: int) -> None:
+        new, gone = _store(changes, f"{work}/store", batch_id)
+        add(count(new, "client_ip").union(count(gone, "client_ip", -1)), "decoy", batch_id)
+
+    def third_party(lines: DataFrame, batch_id: int) -> None:
+        add(count(cowrie.parse_cowrie(lines).withColumn("route", F.lit(COWRIE)), "src_ip"), "cowrie", batch_id)
+
+    _run(line_changes(read_lines_stream(spark, decoy_landing)), decoy, f"{work}/checkpoint-decoy")
+    _run(read_lines_stream(spark, cowrie_landing, COWRIE_LINES), third_party, f"{work}/checkpoint-cowrie")
+
+
+def stream_distinct_ips(spark: SparkSession, decoy_landing: str, cowrie_landing: str, work: str) -> DataFrame:
+    """Keep the events of each ``(route, address)`` pair; counts of addresses per route come from them."""
+    _follow_addresses(spark, decoy_landing, cowrie_landing, work)
+    return _addresses(spark, work).groupBy("route").agg(
+        F.count(F.lit(1)).alias("distinct_values"), F.count("ip").alias("distinct_non_null")
     )
 
 
 def stream_enrich_ips(spark: SparkSession, decoy_landing: str, cowrie_landing: str, cache: DataFrame,
                       lookup: Lookup, work: str) -> DataFrame:
     """Look up each new invalid address once across batches; write the cache per batch."""
-    seen_dir = os.path.join(work, "addresses")
-    answers_dir = os.path.join(work, "answers")
-    cache_dir = os.path.join(work, "cache")
-    start = cache.select("ip", "entry")
-
-    def current_cache(upto: int | None = None) -> DataFrame:
-        a = _read(spark, answers_dir)
-        if a is None:
-            return start
-        if upto is not None:
-            a = a.filter(F.col("batch_id") <= upto)
-        return enrich.upsert_ip_info(start, a.select("ip", "entry"))
+    answers, answer = f"{work}/answers", "ip string, entry string, batch_id string"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _add_addresses(batch, seen_dir, batch_id).filter(F.col("ip").isNotNull())
-        known = current_cache(batch_id - 1)
-        needed = enrich.ips_needing_lookup(new, known)
-        a = _read(spark, answers_dir)
-        if a is not None:
-            needed = needed.join(a.filter(F.col("batch_id") != batch_id).select("ip"), "ip", "left_anti")
-        _write_batch(enrich.fetch_ip_info(needed, lookup), answers_dir, batch_id)
-        _write_batch(current_cache(batch_id), cache_dir, batch_id)
-
-    _run(_address_stream(spark, decoy_landing, cowrie_landing), handle, os.path.join(work, "checkpoint"))
-    ips = spark.read.parquet(seen_dir).select("route", "ip").filter(F.col("ip").isNotNull()).distinct()
+    def current_cache() -> DataFrame:
+        return enrich.upsert_ip_info(cache, _read_or_empty(spark, answers, answer))
+
+    def look_up(rows: DataFrame, batch: str) -> None:
+        earlier = _read_or_empty(spark, answers, answer).filter(F.col("batch_id") != batch)
+        needed = enrich.ips_needing_lookup(rows.filter("events > 0"), cache).join(earlier.select("ip"), "ip", "left_anti")
+        _write_batch(enrich.fetch_ip_info(needed, lookup), answers, batch)
+        _write_batch(current_cache(), f"{work}/cache", batch)
+
+    _follow_addresses(spark, decoy_landing, cowrie_landing, work, look_up)
     records = enrich.entry_columns(current_cache(), ["city", "org"])
+    ips = _addresses(spark, work).filter("ip is not null")
     return ips.join(records, "ip", "left").select("route", "ip", "country", "status", "city", "org")
 
 
 def stream_payload_scan(spark: SparkSession, landing: str, store: DataFrame, lookup: Lookup, work: str) -> DataFrame:
     """Hash landing uploads per batch, look each new digest up once, keep the results store current."""
-    reports_dir = os.path.join(work, "reports")
-    results_dir = os.path.join(work, "results")
-    store_dir = os.path.join(work, "store")
+    reports_dir, results_dir, store_dir = f"{work}/reports", f"{work}/results", f"{work}/store"
+    results, reports = "path string, digest string, report string, batch_id int", "digest string, report string, batch_id int"
     start = store.select("path", "report")
 
     def merged(upto: int | None = None) -> DataFrame:
-        r = _read(spark, results_dir)
+        r = read_or_none(spark, results_dir, results)
         if r is None:
             return start.withColumn("updated", F.lit(False))
         if upto is not None:
@@ -231,19 +259,18 @@ def stream_payload_scan(spark: SparkSession, landing: str, store: DataFrame, loo
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = payloads.read_payload_files(batch)
         hashes = payloads.hash_payloads(files, ["sha256"])
-        known = _read(spark, reports_dir)
+        known = read_or_none(spark, reports_dir, reports)
         digests = hashes.select("digest").distinct()
         if known is not None:
             digests = digests.join(known.filter(F.col("batch_id") != batch_id).select("digest"), "digest", "left_anti")
         _write_batch(payloads.fetch_hash_reports(digests, lookup), reports_dir, batch_id)
-        all_reports = _read_or_empty(spark, reports_dir, "digest string, report string").select("digest", "report")
-        results = hashes.join(all_reports, "digest", "left").select("path", "digest", "report")
-        _write_batch(results, results_dir, batch_id)
+        all_reports = _read_or_empty(spark, reports_dir, reports).select("digest", "report")
+        _write_batch(hashes.join(all_reports, "digest", "left").select("path", "digest", "report"), results_dir, batch_id)
         _write_batch(merged(batch_id), store_dir, batch_id)
 
     stream = spark.readStream.schema(PAYLOAD_FILES).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(landing)
-    _run(stream, handle, os.path.join(work, "checkpoint"))
-    r = _read_or_empty(spark, results_dir, "path string, digest string, report string, batch_id int")
+    _run(stream, handle, f"{work}/checkpoint")
+    r = _read_or_empty(spark, results_dir, results)
     digests = r.groupBy("path").agg(F.max_by("digest", "batch_id").alias("digest"))
     return merged().join(digests, "path", "left").select(
         "path", "digest", "report", payloads.malicious_count(F.col("report")).alias("malicious"), "updated"
@@ -287,11 +314,11 @@ def stream_assemble_commands(spark: SparkSession, landing: str, work: str) -> Da
     assembled = chunks.select("conn_id", "seq", "chunk").groupBy("conn_id").applyInPandasWithState(
         _assemble, _ASSEMBLED, _STATE, "append", GroupStateTimeout.NoTimeout
     )
-    out = os.path.join(work, "commands")
+    out = f"{work}/commands"
     q = (
         assembled.writeStream.format("parquet")
         .option("path", out)
-        .option("checkpointLocation", os.path.join(work, "checkpoint"))
+        .option("checkpointLocation", f"{work}/checkpoint")
         .outputMode("append")
         .trigger(availableNow=True)
         .start()
