@@ -190,3 +190,30 @@ def download_sources(ssh: DataFrame, cowrie: DataFrame) -> DataFrame:
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),
     )
+
+
+def typing_profiles(conn_events: DataFrame, chunks: DataFrame) -> DataFrame:
+    """How the input of each shell connection was typed, to tell people from scripts.
+
+    ``typed`` counts single keys, ``pasted`` the bytes that came in longer pieces and
+    ``corrections`` the deleted characters.  ``pause`` is the median time between
+    pieces in seconds and ``jitter`` the median distance from it.
+    """
+    size = F.octet_length("chunk")
+    once = chunks.groupBy("conn_id", "seq").agg(F.min_by("chunk", "received_at").alias("chunk"), F.min("received_at").alias("at"))
+    kept = F.translate(F.decode("chunk", "ISO-8859-1"), "\x7f\x08", "")
+    deleted = size - F.length(kept)
+    micros = F.unix_micros(F.col("at").cast("timestamp"))
+    gap = (micros - F.lag(micros).over(Window.partitionBy("conn_id").orderBy("seq"))) / 1e6
+    pieces = once.select("conn_id", size.alias("size"), deleted.alias("deleted"), gap.alias("gap"))
+    sums = pieces.groupBy("conn_id").agg(
+        F.count_if(F.col("size") == 1).alias("typed"),
+        F.coalesce(F.sum(F.when(F.col("size") > 1, F.col("size"))), F.lit(0)).cast("long").alias("pasted"),
+        F.sum("deleted").cast("long").alias("corrections"),
+        F.percentile("gap", F.lit(0.5)).alias("pause"),
+    )
+    jitter = pieces.join(sums.select("conn_id", "pause"), "conn_id").groupBy("conn_id").agg(
+        F.percentile(F.abs(F.col("gap") - F.col("pause")), F.lit(0.5)).alias("jitter")
+    )
+    known = sums.join(jitter, "conn_id").join(connection_addresses(conn_events), "conn_id", "left")
+    return known.select("conn_id", "client_ip", "typed", "pasted", "corrections", "pause", "jitter")

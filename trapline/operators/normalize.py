@@ -2,9 +2,10 @@
 
 The SSH envelope is ``timestamp, client_ip, event_type, honeypot_type``; the
 web envelope adds ``request_method, request_path, request_headers,
-user_agent``.  Every other key is an extra.  Written lines carry every
-envelope key (null as null) and only the extras an event has, with their
-original JSON types, so reading the lines back gives the same fields.
+user_agent``.  Every other key is an extra.  A written line is the event's own
+JSON object, with the envelope keys that it lacked or had otherwise added at its
+end.  Readers take the last of repeated keys, so reading the lines back gives the
+conformed event, and no value goes through another JSON writer.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from trapline.functions import jsontext
 from trapline.operators.events import event_ts
-from trapline.sources.logs import once
 
 SSH_ENVELOPE = ("timestamp", "client_ip", "event_type", "honeypot_type")
 WEB_ENVELOPE = SSH_ENVELOPE + ("request_method", "request_path", "request_headers", "user_agent")
@@ -33,7 +33,8 @@ def _extras(fields: Column, envelope: tuple[str, ...]) -> Column:
     return F.map_filter(fields, lambda k, _: ~F.array_contains(keys, k))
 
 
-def normalize_ssh_events(json_ssh: DataFrame) -> DataFrame:
+def normalize_ssh_events(json_ssh: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """SSH events in their envelope; the columns in ``keep`` are passed on."""
     f = F.col("fields")
     return json_ssh.select(
         "file_path", "line_no",
@@ -42,10 +43,12 @@ def normalize_ssh_events(json_ssh: DataFrame) -> DataFrame:
         F.coalesce(f.getItem("event_type"), F.lit(DEFAULT_EVENT_TYPE)).alias("event_type"),
         F.lit("ssh").alias("honeypot_type"),
         _extras(f, SSH_ENVELOPE).alias("extras"),
+        *keep,
     )
 
 
-def normalize_web_events(json_web: DataFrame) -> DataFrame:
+def normalize_web_events(json_web: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Web events in their envelope; the columns in ``keep`` are passed on."""
     f = F.col("fields")
     et = F.coalesce(f.getItem("event_type"), F.lit(DEFAULT_EVENT_TYPE))
     method, path = f.getItem("request_method"), f.getItem("request_path")
@@ -62,28 +65,23 @@ def normalize_web_events(json_web: DataFrame) -> DataFrame:
         jsontext.object_fields(f.getItem("request_headers")).alias("request_headers"),
         f.getItem("user_agent").alias("user_agent"),
         _extras(f, WEB_ENVELOPE).alias("extras"),
+        *keep,
     )
 
 
-def event_lines(normalized: DataFrame, typed_values: DataFrame, envelope: tuple[str, ...]) -> DataFrame:
-    """``(file_path, line_no, line)``: one JSON object per event.
+def event_lines(normalized: DataFrame, envelope: tuple[str, ...]) -> DataFrame:
+    """``(file_path, line_no, line)``: one JSON object on one line for each event.
 
-    ``typed_values`` maps each event's key to its JSON value
-    (``map<string,variant>``); extras are written from it so numbers, objects
-    and arrays keep their JSON type.
+    ``normalized`` has kept the event's ``fields`` and its JSON text ``_text``.
     """
-    j = normalized.join(typed_values, ["file_path", "line_no"])
-    env = F.to_json(F.struct(*[F.col(k) for k in envelope]), {"ignoreNullFields": "false"})
-    extras = F.to_json(_extras(F.col("_values"), envelope))
-    inner = F.expr("substring(_env, 1, length(_env) - 1)")
-    line = F.when(F.col("_ext") == "{}", F.col("_env")).otherwise(
-        F.concat(inner, F.lit(","), F.expr("substring(_ext, 2)"))
-    )
-    return j.withColumn("_env", env).withColumn("_ext", extras).select("file_path", "line_no", line.alias("line"))
-
-
-def typed_values(json_lines: DataFrame) -> DataFrame:
-    """``(file_path, line_no, _values)`` of classified JSON lines."""
-    return json_lines.select(
-        "file_path", "line_no", once(jsontext.object_values_array(F.col("_text")), "_va")
-    ).select("file_path", "line_no", jsontext.single(F.col("_va")).alias("_values"))
+    f = F.col("fields")
+    # Headers are an object or null; all other envelope values are text.
+    same = {k: F.col(k).isNotNull() if k == "request_headers" else F.col(k).eqNullSafe(f.getItem(k)) for k in envelope}
+    value = {k: F.lit(None).cast("string") if k == "request_headers" else F.col(k) for k in envelope}
+    entries = [F.struct(F.lit(k).alias("key"), value[k].alias("value"), (F.map_contains_key(f, k) & same[k]).alias("same")) for k in envelope]
+    new = F.filter(F.array(*entries), lambda e: ~e["same"])
+    added = F.to_json(F.map_from_entries(F.transform(new, lambda e: F.struct(e["key"], e["value"]))))
+    text = F.translate("_text", "\r\n", "  ")  # between values only, as strings hold no line breaks
+    whole = F.concat(F.substring(text, F.lit(1), F.length(text) - 1), F.lit(","), F.substring(added, F.lit(2), F.length(added)))
+    line = F.when(F.size(new) == 0, text).when(F.size(f) == 0, added).otherwise(whole)
+    return normalized.select("file_path", "line_no", line.alias("line"))

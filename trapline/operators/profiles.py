@@ -191,3 +191,30 @@ def leaked_credential_use(revealed: DataFrame, unified: DataFrame) -> DataFrame:
         F.count_if(F.col("ts") > F.col("viewed_at")).alias("viewer_attempts"),
         F.min("ts").alias("first_attempt"),
     )
+
+
+def early_warnings(unified: DataFrame) -> DataFrame:
+    """Per decoy, the addresses and login attempts that another decoy could have warned of.
+
+    An address is known from the moment after its first event on any other decoy.
+    ``lead_hours`` is the mean time from there to its first event here.
+    """
+    seen = unified.filter(F.col("ip").isNotNull() & F.col("ts").isNotNull())
+    here = seen.groupBy("ip", "sensor").agg(F.min("ts").alias("first"), F.count_if("attempt").alias("attempts"))
+    # The earliest event elsewhere is the first of all, or the second decoy's for the decoy that was first.
+    order = F.slice(F.array_sort(F.collect_list(F.struct("first", "sensor"))), 1, 2)
+    earliest = here.groupBy("ip").agg(order.alias("e")).filter(F.size("e") == 2)
+    elsewhere = F.when(F.col("e")[0]["sensor"] == F.col("sensor"), F.col("e")[1]["first"]).otherwise(F.col("e")[0]["first"])
+    known = here.join(earliest, "ip").select("ip", "sensor", elsewhere.alias("elsewhere"))
+    warned = seen.filter("attempt").join(known, ["ip", "sensor"]).filter("ts > elsewhere")
+    warned = warned.groupBy("ip", "sensor").agg(F.count(F.lit(1)).alias("warned"))
+    late = F.col("first") > F.col("elsewhere")
+    hours = (F.unix_micros("first") - F.unix_micros("elsewhere")) / 3.6e9
+    joined = here.join(known, ["ip", "sensor"], "left").join(warned, ["ip", "sensor"], "left")
+    return joined.groupBy("sensor").agg(
+        F.count(F.lit(1)).alias("ips"),
+        F.count_if(late).alias("known_ips"),
+        F.sum("attempts").alias("attempts"),
+        F.sum(F.coalesce("warned", F.lit(0))).alias("known_attempts"),
+        F.avg(F.when(late, hours)).alias("lead_hours"),
+    )

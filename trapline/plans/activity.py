@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapline.operators import agents, approx, archive, clusters, commands, frequency, profiles, trends
+from trapline.operators import agents, approx, archive, clusters, commands, frequency, imports, profiles, requests, trends
+from trapline.operators.payloads import read_payload_files
 from trapline.operators.routing import route_of
 from trapline.plans import enrichment, ingest
 from trapline.plans.inputs import cowrie_events, decoy_events, route_events
@@ -144,6 +145,23 @@ def download_sources(spark: SparkSession, base: str) -> DataFrame:
     return commands.download_sources(route_events(spark, base, "ssh"), cowrie_events(spark, base))
 
 
+def early_warnings(spark: SparkSession, base: str) -> DataFrame:
+    return profiles.early_warnings(_all_events(spark, base))
+
+
+def typing_profiles(spark: SparkSession, base: str) -> DataFrame:
+    return commands.typing_profiles(read_table(spark, base, "conn_events"), read_table(spark, base, "shell_chunks"))
+
+
+def web_requests(spark: SparkSession, base: str) -> DataFrame:
+    return requests.web_requests(route_events(spark, base, "web"))
+
+
+def imported_passwords(spark: SparkSession, base: str) -> DataFrame:
+    attempts = profiles.credential_attempts(route_events(spark, base, "ssh"), cowrie_events(spark, base))
+    return imports.imported_passwords(read_payload_files(read_table(spark, base, "payload_files")), attempts)
+
+
 def daily_trends(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Bring the event table in ``store`` up to date, a new one unless it is named, and report from it."""
     store = store or new_output_dir(spark, "event_store")

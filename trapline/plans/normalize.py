@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trapline.operators import normalize
 from trapline.operators.routing import is_web
-from trapline.session import new_output_dir
+from trapline.session import new_output_dir, stored
 from trapline.sources import logs
 from trapline.sources.tables import read_table
 
@@ -27,15 +27,9 @@ def normalize_web_events(spark: SparkSession, base: str) -> DataFrame:
 
 def write_event_log(spark: SparkSession, base: str, log_dir: str | None = None) -> DataFrame:
     """Append every normalised event as one JSON line to ``log_dir`` and return the lines."""
-    j = _json_lines(spark, base).persist()
-    try:
-        values = normalize.typed_values(j)
-        ssh = normalize.event_lines(normalize.normalize_ssh_events(j.filter(~is_web())), values, normalize.SSH_ENVELOPE)
-        web = normalize.event_lines(normalize.normalize_web_events(j.filter(is_web())), values, normalize.WEB_ENVELOPE)
-        out = new_output_dir(spark, "event_lines")
-        ssh.unionByName(web).write.parquet(out)
-    finally:
-        j.unpersist()
-    lines = spark.read.parquet(out)
+    j, keep = _json_lines(spark, base), ("fields", "_text")
+    ssh = normalize.event_lines(normalize.normalize_ssh_events(j.filter(~is_web()), keep), normalize.SSH_ENVELOPE)
+    web = normalize.event_lines(normalize.normalize_web_events(j.filter(is_web()), keep), normalize.WEB_ENVELOPE)
+    lines = stored(ssh.unionByName(web), "event_lines")
     lines.select("line").write.mode("append").text(log_dir or new_output_dir(spark, "event_log"))
     return lines

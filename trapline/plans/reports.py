@@ -18,7 +18,7 @@ from trapline.operators import distinct, frequency
 from trapline.operators.routing import COWRIE, SSH, WEB, events_for, route_of
 from trapline.plans import enrichment, exports
 from trapline.plans.inputs import cowrie_events, decoy_events
-from trapline.session import new_output_dir
+from trapline.session import new_output_dir, stored
 from trapline.sources.tables import read_table
 
 REPORT_COLUMNS = ["section", "field", "value", "count", "rank", "percentage"]
@@ -60,7 +60,7 @@ def _top_rows(counts: DataFrame) -> DataFrame:
 def _scalar(name: str, figure) -> DataFrame:
     return figure.select(
         F.lit("scalar").alias("section"), F.lit(name).alias("field"),
-        F.col("n").cast("string").alias("value"), F.col("n").cast("bigint").alias("count"),
+        F.lit(None).cast("string").alias("value"), F.col("n").cast("bigint").alias("count"),
         F.lit(None).cast("bigint").alias("rank"), F.lit(None).cast("double").alias("percentage"),
     )
 
@@ -83,7 +83,7 @@ def build_report(events: DataFrame, spec: ReportSpec, cache: DataFrame, lookup,
     if spec.refresh_cache:
         enrichment.refresh_rate_limited(saved, lookup)
 
-    ips = distinct.distinct_counts(addresses).cache()
+    ips = stored(distinct.distinct_counts(addresses), "distinct_addresses")
     parts = [
         _frequency_rows(ranked),
         _top_rows(counts.unionByName(countries.drop("rank"))),
