@@ -52,5 +52,40 @@ def test_hosts_with_several_layouts(spark):
     assert {r.page_id: r.text for r in got} == want
 
 
+def test_nothing_of_an_article_is_lost():
+    words = lambda seed, n: " ".join(f"word{random.Random(seed + k).randrange(999)}" for k in range(n))
+    around = "<nav><a href=/>Home</a></nav>{}<footer>Imprint</footer>"
+    pages = {
+        "equal pages": [("<article><h1>Same</h1><p>Same text here</p></article>", "Same\nSame text here")] * 4,
+        "subheadings": [
+            (f"<article><h1>{words(i, 2)}</h1><h2>Ingredients</h2><ul><li>{words(9 * i, 5)}</ul></article>", f"{words(i, 2)}\nIngredients\n{words(9 * i, 5)}")
+            for i in range(1, 6)
+        ],
+        "names": [
+            (f"<div class='post has-sidebar'><article><header class='entry-header'><h1>{words(i, 3)}</h1></header><p title=it's>{words(7 * i, 9)}</p></article></div>"
+             f"<div class='site-footer'>{words(i, 4)}</div><div id=comments-area>{words(5 * i, 90)}</div>", f"{words(i, 3)}\n{words(7 * i, 9)}")
+            for i in range(1, 6)
+        ],
+        "parts": [
+            (f"<div><section><p>{words(i, 9)}</p></section><section class=widget><p>{words(7 * i, 40)}</p></section></div>", f"{words(i, 9)}\n{words(7 * i, 40)}")
+            for i in range(1, 6)
+        ],
+    }
+    for name, host in pages.items():
+        html = [f"<body class='post has-sidebar'>{around.format(body)}</body>" for body, _ in host]
+        trees = [p.parse(h)[0] for h in html]
+        for tree in trees[1:]:
+            p.merge(trees[0], tree)
+        template = p.json.dumps(trees[0].row())
+        assert [p.extract(h, template) for h in html] == [text for _, text in host], name
+        assert [p.extract(h, None) for h in html] == [text for _, text in host], name
+
+
+def test_repeated_rows(spark):
+    html = "<body><article><p>one text</p></article></body>"
+    rows = [(1, "https://a.example/", html, "h", "t", "x")] * 5
+    assert [r.text for r in p.main_texts(spark.createDataFrame(rows, SCHEMA)).collect()] == ["one text"] * 5
+
+
 def test_no_pages(spark):
     assert p.main_texts(spark.createDataFrame([], SCHEMA)).collect() == []

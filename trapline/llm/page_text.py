@@ -5,9 +5,10 @@ simple tree matching, which pairs as many nodes with equal labels as possible,
 top down and in order.  The aligned tree knows for each place on how many pages it
 has text, whether that text is always the same, and how much of it is links.
 Places with constant text belong to the template, varying ones are slots.  The main
-text is what a page has in the slots of the place that holds most text, without
-menus, adverts and the like.  That place is chosen for each page among its own, so
-a host may have several layouts.
+text is what a page has in its slots, without menus, adverts and the like, and the
+constant headings and lines between them.  Where an article element holds most of
+the varying text, only its slots count.  That is decided for each page by its own
+places, so a host may have several layouts.
 
 Trees are aligned where the pages are; only the aligned trees, whose size does not
 depend on the number of pages, are brought together for each host.
@@ -29,7 +30,8 @@ from pyspark.sql import functions as F
 from trapline.llm.tables import read
 from trapline.session import stored
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: A comment or declaration, or a tag.  Quotes enclose a value only right after its equals sign.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^<>])*+)>""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements without content, elements whose content is not markup, and elements that do not break a line of text.
@@ -45,10 +47,16 @@ OUTSIDE_NAMES = set(
     "modal nav navbar navigation newsletter notice notices popup promo promotion related respond share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
-#: Pages needed to call a text constant, the share of links that makes a menu, and the share of text that leads further down.
+#: Words that change nothing about such a name, as in ``site-footer`` or ``comments-area``.
+NEUTRAL_NAMES = set("area bar block bottom box container global inner left links list main page right section site top widgets wrap wrapper".split())
+#: Elements that keep their text whatever they are called.
+NEVER_OUTSIDE = {"html", "body", "main", "article"}
+#: Names of what readers wrote, which may well be longer than the article.
+COMMENT_NAMES = {"comment", "comments", "disqus", "respond"}
+#: Pages needed to call a text constant, the share of links that makes a menu, and the share of the text that makes an article.
 LEAST_PAGES = 3
 MENU_LINKS = 0.6
-MAIN_SHARE = 0.7
+MAIN_SHARE = 0.5
 #: The text of one page in the units of ``chars`` and ``links``, so that long pages weigh no more than short ones.
 WHOLE = 10**9
 #: Elements nested deeper than this have no place of their own; their text counts for the last one that has.
@@ -81,10 +89,27 @@ class Place:
         return self.kids[self.next]
 
 
+def _outside_name(name: str) -> str:
+    """The word that puts an element called ``name`` outside the main text, if the whole name says so."""
+    words = [w for w in re.split(r"[^a-z]+", name.lower()) if w]
+    telling = [w for w in words if w in OUTSIDE_NAMES]
+    return telling[0] if telling and all(w in OUTSIDE_NAMES or w in NEUTRAL_NAMES for w in words) else ""
+
+
 def _label(tag: str, attributes: str) -> str:
-    names = " ".join("".join(m) for m in NAMED.findall(attributes)) if "=" in attributes else ""
-    words = sorted(set(re.split(r"[^a-z]+", names.lower())) & OUTSIDE_NAMES)
-    return f"{tag} {words[0]}" if words else tag
+    if "=" not in attributes or tag in NEVER_OUTSIDE:
+        return tag
+    names = sorted(filter(None, (_outside_name(n) for m in NAMED.findall(attributes) for n in "".join(m).split())))
+    return f"{tag} {names[0]}" if names else tag
+
+
+def _rename(place: Place) -> int:
+    """Take back the names of elements that hold most of a page's text, comments aside; return the text below ``place``."""
+    total = place.chars + sum(_rename(k) for k in place.kids)
+    tag, _, name = place.label.partition(" ")
+    if name and name not in COMMENT_NAMES and total > WHOLE // 2:
+        place.label = tag
+    return total
 
 
 def parse(page: str | None) -> tuple[Place, list[tuple[Place, str]]]:
@@ -137,6 +162,7 @@ def parse(page: str | None) -> tuple[Place, list[tuple[Place, str]]]:
     total = sum(len(block) for _, block in blocks)
     for place in {id(p): p for p, _ in blocks}.values():
         place.chars, place.links = -(-place.chars * WHOLE // total), -(-place.links * WHOLE // total)
+    _rename(root)
     return root, blocks
 
 
@@ -183,7 +209,11 @@ def merge(into: Place, tree: Place) -> Place:
 
 def _is_outside(place: Place, in_article: bool) -> bool:
     tag, _, name = place.label.partition(" ")
-    return tag in OUTSIDE or bool(name) or (tag == "header" and not in_article)
+    return tag in OUTSIDE or name not in ("", "header") or ("header" in (tag, name) and not in_article)
+
+
+def _constant(place: Place) -> bool:
+    return place.pages >= LEAST_PAGES and place.low == place.high
 
 
 def _mass(place: Place, in_article: bool = False) -> tuple[int, int]:
@@ -191,33 +221,37 @@ def _mass(place: Place, in_article: bool = False) -> tuple[int, int]:
     if _is_outside(place, in_article):
         return 0, 0
     in_article |= place.label in ("article", "main")
-    constant = place.pages >= LEAST_PAGES and place.low == place.high
-    chars, links = (0, 0) if constant else (place.chars, place.links)
+    chars, links = (0, 0) if _constant(place) else (place.chars, place.links)
     for kid in place.kids:
         more = _mass(kid, in_article)
         chars, links = chars + more[0], links + more[1]
     return (0, 0) if links > MENU_LINKS * chars else (chars, links)
 
 
-def main_place(tree: Place) -> tuple[Place, bool]:
-    """The deepest place with most of the varying text, and whether it is within an article."""
-    place, in_article = tree, False
-    while True:
-        in_article |= place.label in ("article", "main")
-        total = _mass(place, in_article)[0]
-        down = [k for k in place.kids if k.label not in TEXTUAL and total and _mass(k, in_article)[0] >= MAIN_SHARE * total]
-        if place.label in ("article", "main") or not down:
-            return place, in_article
-        place = down[0]
+def main_place(tree: Place) -> Place:
+    """The outermost article that holds most of the varying text, or else the whole tree."""
+    least, todo = MAIN_SHARE * _mass(tree)[0], [tree]
+    while todo:
+        place = todo.pop()
+        if place.label in ("article", "main") and _mass(place, True)[0] >= max(least, 1):
+            return place
+        if not _is_outside(place, False):
+            todo += place.kids
+    return tree
 
 
-def _slots(place: Place, in_article: bool, found: set[int]) -> set[int]:
+def _inside(place: Place, in_article: bool, slots: set[int], lines: set[int]) -> None:
+    """Add the places that may hold main text: those with varying text to ``slots``, constant ones in textual elements to ``lines``."""
+    in_article |= place.label in ("article", "main")
+    if _is_outside(place, in_article):
+        return
     if _mass(place, in_article)[0]:
-        if not (place.pages >= LEAST_PAGES and place.low == place.high):
-            found.add(id(place))
+        if not _constant(place):
+            slots.add(id(place))
         for kid in place.kids:
-            _slots(kid, in_article, found)
-    return found
+            _inside(kid, in_article, slots, lines)
+    if _constant(place) and place.label in TEXTUAL and place.links <= MENU_LINKS * place.chars:
+        lines.add(id(place))
 
 
 @lru_cache(maxsize=256)
@@ -225,20 +259,29 @@ def _wrapper(template: str) -> Place:
     return Place(*json.loads(template))
 
 
-def extract(page: str | None, template: str) -> str:
-    """The blocks of a page that lie in the slots of its main place, joined by line breaks.
+def extract(page: str | None, template: str | None) -> str:
+    """The blocks of a page that are main text, joined by line breaks.
 
     Each place of the page counts by its text on this page times its text on all pages of the host.
+    Without a template, or where all pages of the host are equal, no text counts as constant.
     """
     tree, blocks = parse(page)
-    todo = [(_wrapper(template), tree)]
+    todo, places = [(_wrapper(template), tree)] if template else [], []
     while todo:
         known, place = todo.pop()
         todo += matching(known, place)
+        places.append(place)
         place.pages, place.low, place.high = known.pages, known.low, known.high
         place.chars, place.links = place.chars * known.chars, place.chars * known.links
-    slots = _slots(*main_place(tree), set())
-    return "\n".join(text for place, text in blocks if id(place) in slots)
+    if not _mass(tree)[0]:
+        for place in places:
+            place.pages = 0
+    slots: set[int] = set()
+    lines: set[int] = set()
+    _inside(main_place(tree), False, slots, lines)
+    at = [i for i, (place, _) in enumerate(blocks) if id(place) in slots]
+    between = range(at[0], at[-1]) if at else ()
+    return "\n".join(text for i, (place, text) in enumerate(blocks) if id(place) in slots or (i in between and id(place) in lines))
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
@@ -271,12 +314,12 @@ def wrappers(pages: DataFrame) -> DataFrame:
 def main_texts(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages`` (``page_id, url, html``).
 
-    Null and empty pages have an empty text.  Pages without a usable address share
-    one wrapper; a page that is alone on its host has only its own tree to go by.
+    Null and empty pages have an empty text.  A page without a usable address, or
+    alone on its host, has only its own tree to go by.  Repeated rows come back alike.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", host.alias("host"), F.col("html").cast("string"))
-    templates = stored(wrappers(rows.select("host", "html")), "page_wrappers")
+    templates = stored(wrappers(rows.filter("host != ''").select("host", "html")), "page_wrappers")
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -285,7 +328,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
                 {"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(found, pa.string()), "n_chars": pa.array(map(len, found), pa.int64())}
             )
 
-    joined = rows.join(templates, "host").select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html", "template")
+    joined = rows.join(templates, "host", "left").select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html", "template")
     return joined.mapInArrow(texts, "page_id long, url string, text string, n_chars long")
 
 
