@@ -43,6 +43,39 @@ def test_copies_that_start_within_a_long_sentence_go(spark):
         assert i < 20 or len(got[i].split()) < len((a + " " + b).split()) + 40, i
 
 
+def test_short_common_sentences_stay(spark):
+    rng = random.Random(5)
+    texts = [" ".join([*sentences(rng, 4), "Yes. No. Maybe. I do not know. See you later.", *sentences(rng, 4)]) for _ in range(20)]
+    got = r.without_repeats(spark.createDataFrame([(i, t, 1, "", 1) for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert {x.doc_id: x.text for x in got} == dict(enumerate(texts))
+
+
+def removed_by_hand(texts):
+    """The sentences that stay, by comparing every span with all earlier ones."""
+    seen, out = set(), []
+    for text in texts:
+        found = r.pieces(text)
+        keys = [" ".join("\n".join(s.strip().lower() for s in found[i:end]).split(" ")) for i, end in enumerate(r.span_ends(found))]
+        gone = set()
+        for i, key in enumerate(keys):
+            if key in seen:
+                gone |= set(range(i, r.span_ends(found)[i]))
+            seen.add(key)
+        out.append("".join(s for i, s in enumerate(found) if i not in gone))
+    return out
+
+
+def test_same_as_comparing_all_spans(spark):
+    rng = random.Random(6)
+    pool = sentences(rng, 40)
+    texts = []
+    for _ in range(60):
+        at = rng.randrange(30)
+        texts.append(" ".join([*sentences(rng, rng.randrange(3)), *pool[at : at + rng.randrange(12)], *sentences(rng, 2)]))
+    got = r.without_repeats(spark.createDataFrame([(i, t, 1, "", 1) for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert [x.text for x in sorted(got)] == removed_by_hand(texts)
+
+
 def test_pieces_make_up_the_text():
     rng = random.Random(1)
     for _ in range(300):

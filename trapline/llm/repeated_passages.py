@@ -1,8 +1,8 @@
 """Removing passages that repeat across documents, by sliding sentence spans.
 
-Every run of ``SPAN`` consecutive sentences is hashed and the hashes are compared
-over all documents.  The first occurrence, by document id and place, stays;
-sentences covered by any later one are removed.
+Every run of ``SPAN`` consecutive sentences, or more if they are short, is hashed and
+the hashes are compared over all documents.  The first occurrence, by document id and
+place, stays; sentences covered by any later one are removed.
 
 Long sentences count as several.  They are cut where their own words say so, not
 after a number of words, so the cuts fall alike in every copy of a passage, whatever
@@ -25,6 +25,8 @@ from trapline.llm.tables import read
 from trapline.session import stored
 
 SPAN = 3
+#: The fewest words of a span.  Shorter runs of sentences are common without being copies.
+SPAN_WORDS = 25
 #: The fewest words of a part of a long sentence; the most are one less than twice as many.
 LEAST_WORDS = 5
 #: The words up to the one that ends the sentence or the line, with the white space after it.
@@ -56,10 +58,25 @@ def pieces(text: str) -> list[str]:
     return [part for sentence in SENTENCE.findall(text) for part in _parts(sentence)]
 
 
+def span_ends(found: list[str]) -> list[int]:
+    """Where the span that starts at each sentence ends; the last sentences of a text may start none."""
+    sizes = [len(s.split()) for s in found]
+    ends, end, words = [], 0, 0
+    for start, size in enumerate(sizes):
+        while end < len(sizes) and (end - start < SPAN or words < SPAN_WORDS):
+            words += sizes[end]
+            end += 1
+        if end - start < SPAN or words < SPAN_WORDS:
+            break
+        ends.append(end)
+        words -= size
+    return ends
+
+
 def span_hashes(text: str) -> list[int]:
     """The hash of the span that starts at each sentence; case and the white space between sentences do not matter."""
     found = [s.strip().lower() for s in pieces(text)]
-    return [xxhash.xxh3_64_intdigest("\n".join(found[i : i + SPAN])) - (1 << 63) for i in range(len(found) - SPAN + 1)]
+    return [xxhash.xxh3_64_intdigest("\n".join(found[i:end])) - (1 << 63) for i, end in enumerate(span_ends(found))]
 
 
 def _spans(docs: DataFrame) -> DataFrame:
@@ -87,8 +104,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, text, n_sentences, n_removed`` for every row of ``docs`` (``doc_id, text``).
 
     ``text`` lacks the sentences covered by a span that occurred before, in this
-    document or in one with a smaller id.  Null texts stay null, and texts of
-    fewer than ``SPAN`` sentences stay whole.  Equal rows are one document and
+    document or in one with a smaller id.  Null texts stay null, and texts
+    too short for a span stay whole.  Equal rows are one document and
     come back alike; rows without an id stay as they are.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("text_hash", F.xxhash64("text"))
@@ -105,7 +122,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             texts, sizes, removed = [], [], []
             for text, places in zip(batch["text"].to_pylist(), batch["places"].to_pylist()):
                 found = pieces(text or "")
-                gone = {i + j for i in places or () for j in range(SPAN)}
+                ends = span_ends(found) if places else []
+                gone = {j for i in places or () for j in range(i, ends[i])}
                 texts.append(text if not gone else "".join(s for i, s in enumerate(found) if i not in gone))
                 sizes.append(len(found))
                 removed.append(len(gone))
