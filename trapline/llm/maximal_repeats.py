@@ -30,7 +30,7 @@ from trapline.llm.words import BASE, INVERSE, mix
 from trapline.session import stored
 
 LENGTH = 50
-GRAM = 24
+GRAM = 20
 #: Strings in one piece at most; its text is ``LENGTH - 1`` bytes longer.
 STRINGS = 31
 WIDTH = STRINGS + LENGTH - 1
