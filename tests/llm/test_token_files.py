@@ -50,6 +50,9 @@ def test_grammar_expands_to_the_same_ids(symbols):
     left, rules = t.repair(ids, 100)
     lengths = t.rule_lengths(rules, 100)
     assert len(rules) and len(left) < len(ids)
+    pairs = np.stack([left[:-1], left[1:]])
+    pairs = pairs[:, (pairs != t.END_ID).all(0)]
+    assert np.unique(pairs, axis=1, return_counts=True)[1].max() < t.LEAST_COUNT
     assert np.array_equal(t.expand(left, rules, lengths, 100), ids)
     # Any part of the sequence can be decoded by itself.
     some = t.expand(left[50:90], rules, lengths, 100)

@@ -12,16 +12,18 @@ that Spark knows, and a repeated task leaves no second copy.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,14 +35,17 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 #: A shard ends with the document that fills it.
 SHARD_TOKENS = 1 << 20
-#: Pairs are replaced in rounds: first those that make up this share of a shard, then ever rarer ones.
-FIRST_SHARE, NEXT_SHARE, LEAST_COUNT = 1e-3, 0.4, 48
-#: Words, and pieces of words, whose ids are remembered at a time.
-KNOWN_WORDS = 200_000
+#: Pairs are replaced in rounds: first those that make up this share of a shard, then ever rarer
+#: ones, until no pair occurs ``LEAST_COUNT`` times.  Rules for rarer pairs would save next to nothing.
+FIRST_SHARE, NEXT_SHARE, LEAST_COUNT = 4e-4, 0.1, 48
+#: Pairs replaced in one round, which bounds the table to find them by; others wait for the next round.
+ROUND_PAIRS = 4096
+#: Texts that are encoded together, and pieces of words whose ids are remembered.
+TEXTS, KNOWN_PIECES = 2000, 400_000
 #: Words of printable ASCII characters, but for the < of special tokens, and of Latin letters whose
 #: small form is one letter too; and the pieces of such words.
-LATIN = re.compile(r"[!-;=-~À-ÖØ-öø-įı-ž]*")
-PIECE = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-įı-ž]+|[0-9]|[!-/:-@\[-`{-~]+")
+LATIN = r"[!-;=-~À-ÖØ-öø-įı-ž]*"
+PIECE = r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-įı-ž]+|[0-9]|[!-/:-@\[-`{-~]+"
 
 SHARD_SCHEMA = (
     "part int, start long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, doc_symbols array<long>, "
@@ -53,34 +58,38 @@ def repair(symbols: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray
 
     ``END_ID`` is never part of a pair, so no symbol goes beyond a document.
     """
-    symbols, rules, made = symbols.astype(np.int64), [np.empty((0, 2), np.int64)], 0
+    symbols, rules, made = symbols.astype(np.int32), [np.empty((0, 2), np.int64)], 0
     least = max(len(symbols) * FIRST_SHARE, LEAST_COUNT)
     while len(symbols) > 1:
         common = np.bincount(symbols) >= least  # a frequent pair has frequent symbols
         common[END_ID : END_ID + 1] = False
         common = common[symbols]
-        at = np.flatnonzero(common[:-1] & common[1:])
-        pairs = symbols[at] << 32 | symbols[at + 1]
-        found, counts = np.unique(pairs, return_counts=True)
-        found = found[counts >= least]
-        # Few places have both symbols in frequent pairs, and only those are looked up.
-        first, second = np.zeros((2, first_rule + made + 1), bool)
-        first[found >> 32] = second[found & 0xFFFFFFFF] = True
-        possible = first[symbols[at]] & second[symbols[at + 1]]
-        at, pairs = at[possible], pairs[possible]
-        which = np.searchsorted(found, pairs)
-        frequent = np.append(found, -1)[which] == pairs
-        at, which = at[frequent], which[frequent]
-        if len(at):
+        found = symbols.astype(np.int64)
+        found = np.sort((found[:-1] << 32 | found[1:])[common[:-1] & common[1:]])
+        far = math.ceil(least) - 1  # a frequent pair meets itself this much further on
+        found = np.unique(found[far:][found[far:] == found[: max(len(found) - far, 0)]])[:ROUND_PAIRS]
+        if len(found):
+            # The number of each frequent pair by its first and second symbol; most symbols are in none.
+            pairs, row = np.stack([found >> 32, found & 0xFFFFFFFF], 1), np.zeros((2, first_rule + made), np.int32)
+            for side, numbers in enumerate(row):
+                known = np.unique(pairs[:, side])
+                numbers[known] = np.arange(1, len(known) + 1)
+            table = np.zeros(row.max(1) + 1, np.int32)
+            table[row[0][pairs[:, 0]], row[1][pairs[:, 1]]] = np.arange(1, len(found) + 1)
+            which = table.ravel()[row[0][symbols[:-1]] * np.int32(table.shape[1]) + row[1][symbols[1:]]]
+            at = np.flatnonzero(which)
+            which = which[at] - 1
             # Of pairs that overlap in a row, take every other one.
             new_run = np.append(True, np.diff(at) > 1)
             free = (at - at[new_run][np.cumsum(new_run) - 1]) % 2 == 0
             at, which = at[free], which[free]
             symbols[at] = first_rule + made + which
-            symbols = np.delete(symbols, at + 1)
-            rules.append(np.stack([found >> 32, found & 0xFFFFFFFF], 1))
+            keep = np.ones(len(symbols), bool)
+            keep[at + 1] = False
+            symbols = symbols[keep]
+            rules.append(pairs)
             made += len(found)
-        if least <= LEAST_COUNT:
+        elif least <= LEAST_COUNT:
             break
         least = max(least * NEXT_SHARE, LEAST_COUNT)
     return symbols, np.concatenate(rules)
@@ -119,95 +128,77 @@ def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_ru
     return ids
 
 
-class _Lexicon:
-    """The ids of all strings looked up so far: string ``i`` has ``ids[starts[i]:starts[i + 1]]``.
+def _gather(ids: np.ndarray, ends: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the strings ``at``, one after the other, and where those of each end.
 
-    ``encode`` turns a list of new strings into their ids, one after the other, and the number of ids of each.
+    String ``i`` has the ids from ``ends[i]`` up to ``ends[i + 1]``.
     """
-
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.encode = encode
-        self.clear()
-
-    def clear(self) -> None:
-        self.numbers: dict[str, int] = defaultdict(count().__next__)
-        self.starts, self.ids = np.zeros(1, np.int64), np.empty(0, np.int64)
-
-    def look_up(self, strings: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        at = np.fromiter(map(self.numbers.__getitem__, strings), np.int64)
-        new = list(islice(self.numbers, len(self.starts) - 1, None))
-        if new:
-            ids, lengths = self.encode(new)
-            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(lengths))
-            self.ids = np.append(self.ids, ids)
-        starts = self.starts[at]
-        lengths = self.starts[at + 1] - starts
-        places = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-        return self.ids[places + np.arange(len(places))], lengths
-
-
-def _counts(lists: list[list]) -> np.ndarray:
-    return np.fromiter(map(len, lists), np.int64)
+    sizes = ends[at + 1] - ends[at]
+    new_ends = np.append(0, np.cumsum(sizes))
+    return ids[np.arange(new_ends[-1]) + np.repeat(ends[at] - new_ends[:-1], sizes)], new_ends
 
 
-def _sums(lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The sums of the next ``counts[0]`` lengths, the next ``counts[1]`` and so on."""
-    return np.diff(np.append(0, np.cumsum(lengths))[np.cumsum(counts)], prepend=0)
+class _Pieces:
+    """The ids of pieces of words.
 
-
-class _Words(_Lexicon):
-    """The ids of words.
-
-    The tokenizer lower-cases a word and splits it into runs of letters, single
-    digits, runs of other characters and a few English endings, and encodes each
-    piece by itself.  Many words share their pieces, so pieces are remembered as
-    well.  Words with other characters or special tokens go to the tokenizer whole,
-    marked by a space in front, which it drops.
+    The tokenizer drops white space and never joins what it separates.  It
+    lower-cases a word, splits it into runs of letters, single digits, runs of other
+    characters and a few English endings, and encodes each piece by itself.  Texts
+    have far fewer different pieces than words, so the ids of pieces are remembered.
+    Words with other characters or special tokens go to the tokenizer whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.model, self.bytes = self.tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.pieces = _Lexicon(self._encode_pieces)
-        super().__init__(self._encode_words)
-
-    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        tokenize, found = self.model.tokenize, []
-        for piece in pieces:
-            if piece[0] == " ":
-                found.append(self.tokenizer.encode(piece, add_special_tokens=False).ids)
-            else:
-                known = piece if piece.isascii() else self.bytes.pre_tokenize_str(piece)[0][0]
-                found.append([t.id for t in tokenize(known)])
-        return np.fromiter(chain.from_iterable(found), np.int64), _counts(found)
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        parts = [PIECE.findall(w.lower()) if LATIN.fullmatch(w) else [" " + w] for w in words]
-        ids, lengths = self.pieces.look_up(chain.from_iterable(parts))
-        return ids, _sums(lengths, _counts(parts))
+        self.model = self.tokenizer.model
+        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.simple = re.compile(LATIN)
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers: dict[str, int] = defaultdict(count().__next__)
+        self.ends, self.ids = np.zeros(1, np.int64), np.empty(0, np.int64)
+
+    def _encode(self, piece: str) -> list[int]:
+        if not self.simple.fullmatch(piece):
+            return self.tokenizer.encode(piece, add_special_tokens=False).ids
+        known = piece if piece.isascii() else self.bytes.pre_tokenize_str(piece)[0][0]
+        return [t.id for t in self.model.tokenize(known)]
+
+    def look_up(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``pieces`` and where those of each end."""
+        if len(self.numbers) > KNOWN_PIECES:
+            self.clear()
+        coded = pieces.dictionary_encode()
+        at = np.fromiter(map(self.numbers.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+        found = [self._encode(piece) for piece in islice(self.numbers, len(self.ends) - 1, None)]
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(f) for f in found], dtype=np.int64))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int64))
+        return _gather(self.ids, self.ends, at[coded.indices.to_numpy()])
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> _Words:
-    return _Words(path)
+def _tokenizer(path: str) -> _Pieces:
+    return _Pieces(path)
 
 
-def token_ids(texts: list[str | None], path: str) -> list[np.ndarray]:
-    """The ids of each text with the end id.
+def token_ids(texts: pa.Array, path: str) -> list[np.ndarray]:
+    """The ids of each text with the end id."""
+    split = pc.ascii_split_whitespace(texts.fill_null(""))
+    coded = split.flatten().dictionary_encode()
+    words = coded.dictionary
+    pieces = pc.replace_substring_regex(pc.utf8_lower(words), PIECE, r"\0 ")
+    pieces = pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(words, rf"\A{LATIN}\z"), pieces, words))
+    ids, ends = _tokenizer(path).look_up(pieces.flatten())
+    ids, ends = _gather(ids, ends[_ends(pieces)], coded.indices.to_numpy())
+    return [np.append(part, END_ID) for part in np.split(ids, ends[_ends(split)[1:-1]])]
 
-    This tokenizer drops white space and never joins what it separates, so each
-    word is encoded once and remembered.
-    """
-    known = _tokenizer(path)
-    for lexicon in (known, known.pieces):
-        if len(lexicon.numbers) > KNOWN_WORDS:
-            lexicon.clear()
-    words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-    ids, lengths = known.look_up(chain.from_iterable(words))
-    ends = np.cumsum(_sums(lengths, _counts(words)))
-    return [np.append(part, END_ID) for part in np.split(ids, ends[:-1])]
+
+def _ends(lists: pa.ListArray) -> np.ndarray:
+    offsets = lists.offsets.to_numpy()
+    return offsets - offsets[0]
 
 
 def _shard(part: int, start: int, doc_ids: list, docs: list[np.ndarray], first_rule: int) -> dict:
@@ -246,9 +237,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
             return pa.RecordBatch.from_pylist([_shard(part, start, ids, docs, first_rule)], schema)
 
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                some = batch.slice(at, 500)
-                for doc_id, found in zip(some["doc_id"].to_pylist(), token_ids(some["text"].to_pylist(), tokenizer)):
+            for at in range(0, len(batch), TEXTS):
+                some = batch.slice(at, TEXTS)
+                for doc_id, found in zip(some["doc_id"].to_pylist(), token_ids(some["text"], tokenizer)):
                     ids.append(doc_id)
                     docs.append(found)
                     size += len(found)
