@@ -8,9 +8,12 @@ from trapline.llm import decontamination as d
 DOCS, ITEMS = "doc_id long, text string, size int, item string", "item_id long, text string, hash int"
 
 
-def runs(text):
-    words = [w for w in re.split(r"[\W_]+", (text or "").lower()) if w]
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+def words_of(text):
+    return [w for w in re.split(r"[\W_]+", (text or "").lower()) if w]
+
+
+def runs(words, n):
+    return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
 
 
 def test_items_match_a_full_search(spark):
@@ -26,13 +29,17 @@ def test_items_match_a_full_search(spark):
         at = rng.randrange(len(words) + 1)
         docs.append((i, ", ".join(words[:at] + passage + words[at:]).upper(), 1, "x"))
     docs += [(500, None, 1, ""), (501, "", 1, ""), (None, docs[0][1], 1, ""), docs[1]]
-    items = [(i, " ".join(w), 3) for i, w in items] + [(90, None, 3), (91, "too few words here", 3), (None, docs[0][1], 3)]
+    docs += [(501 + i, t, 1, "") for i, t in enumerate(["So, too few WORDS here!", "too few words", "Few words?", "one two three too few words here"], 1)]
+    items = [(i, " ".join(w), 3) for i, w in items] + [(None, docs[0][1], 3)]
+    items += [(90 + i, t, 3) for i, t in enumerate([None, "too few words here", "few words", "?", "few"])]
     want = {}
     for doc_id, text, *_ in docs:
         for item_id, item, _ in items:
-            both = len(runs(text) & runs(item))
-            if None not in (doc_id, item_id) and both and both * 100 >= len(runs(item)) * 75:
-                want[doc_id, item_id] = (both, len(runs(item)))
+            n = min(len(words_of(item)), 5)
+            whole = runs(words_of(item), n) if n else set()
+            both = len(runs(words_of(text), n) & whole)
+            if None not in (doc_id, item_id) and both and both * 100 >= len(whole) * 75:
+                want[doc_id, item_id] = (both, len(whole))
     docs, items = spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)
     got = d.contained_items(docs, items).collect()
     assert len(want) > 60 and len(got) == len(want)

@@ -27,13 +27,20 @@ PERCENT = 75
 SEPARATORS = r"[^\p{L}\p{N}]+"
 
 
-def _with_shingles(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``shingles``, the hashes of all its ``size`` runs of ``WORDS`` words; null if it has fewer words."""
+def _with_shingles(texts: DataFrame, short: tuple[int, ...] = ()) -> DataFrame:
+    """Replace ``text`` by ``shingles``, the hashes of all its runs of ``WORDS`` words and of the ``short`` numbers of words.
+
+    A text of fewer words is one run, one without words has null.  ``size`` counts the runs of ``WORDS`` words.
+    """
     words = F.array_remove(F.split(F.lower(F.col("text").cast("string")), SEPARATORS), "")
-    starts = F.sequence(F.lit(0), F.size("words") - WORDS)
-    runs = F.transform(starts, lambda i: F.xxhash64(*[F.get("words", i + j) for j in range(WORDS)]))
-    texts = texts.withColumn("words", words).withColumn("size", F.size("words") - WORDS + 1)
-    return texts.withColumn("shingles", F.when(F.col("size") > 0, runs)).drop("text", "words")
+
+    def runs(n: int) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size("words") - n, F.lit(0)))
+        return F.transform(starts, lambda i: F.xxhash64(*[F.get("words", i + j) for j in range(n)]))
+
+    texts = texts.withColumn("words", words).withColumn("size", F.greatest(F.size("words") - WORDS + 1, F.lit(1)))
+    every = F.concat(*map(runs, (WORDS, *short))) if short else runs(WORDS)
+    return texts.withColumn("shingles", F.when(F.size("words") > 0, every)).drop("text", "words")
 
 
 def _missing(size: Column, percent: int) -> Column:
@@ -57,21 +64,25 @@ def item_signatures(items: DataFrame, percent: int = PERCENT) -> DataFrame:
 def contained_items(docs: DataFrame, benchmark: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id, item_id, n_shared, n_item, containment`` for every item that a document contains.
 
-    ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``.  Rows
-    without an id or text, and texts of fewer than five words, are never found;
-    of repeated ids the highest containment counts.
+    ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``.  An item of
+    fewer than five words is contained where all its words stand in a row.  Rows
+    without an id or words are never found; of repeated ids the highest containment
+    counts.
     """
     docs = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
-    items = _with_shingles(benchmark.select("item_id", "text").filter(F.col("item_id").isNotNull()))
+    benchmark = benchmark.select("item_id", "text").filter(F.col("item_id").isNotNull())
+    n_words = F.size(F.array_remove(F.split(F.col("text").cast("string"), SEPARATORS), ""))
+    short = tuple(sorted(r.n for r in benchmark.select(n_words.alias("n")).filter(F.col("n").between(1, WORDS - 1)).distinct().collect()))
+    items = _with_shingles(benchmark)
     items = items.filter(F.col("shingles").isNotNull()).withColumn("shingles", F.array_distinct("shingles")).drop("size")
     items = stored(items, "benchmark_items")
     signatures = stored(item_signatures(items, percent), "benchmark_signatures")
     # An outer explode, as for a plain one Spark would compute the shingles twice, to filter on them first.
-    looked_up = _with_shingles(docs).select("doc_id", "size", F.explode_outer("shingles").alias("hash"))
+    looked_up = _with_shingles(docs, short).select("doc_id", "size", F.explode_outer("shingles").alias("hash"))
     # Spark broadcasts the stored signatures if they are small enough, and shuffles both sides if not.
     candidates = looked_up.join(signatures, "hash").filter(F.col("size") >= F.col("least"))
     candidates = stored(candidates.select("doc_id", "item_id").distinct(), "benchmark_candidates")
-    found = _with_shingles(docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi"))
+    found = _with_shingles(docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi"), short)
     shared = F.size(F.array_intersect("shingles", "item")).cast("long")
     size = F.size("item").cast("long")
     return (
