@@ -51,3 +51,11 @@ def test_without_labels_or_documents(spark):
     rows, _ = documents(6)
     assert {r.secret for r in s.scan(spark.createDataFrame(rows, SCHEMA)).collect()} == {False}
     assert s.scan(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_dictionary_coverage(spark):
+    """Words count if five documents have them; repeated words and rows count each time."""
+    texts = ["deploy release"] * 5 + ["seldom word"] * 2 + ["deploy-release-seldom-deploy-1"] * 2 + ["0123456789abcde-0123456789"]
+    docs = spark.createDataFrame([(i // 2, t, "web") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = s.with_dictionary_coverage(s.findings(docs), s.dictionary(docs)).collect()
+    assert sorted(r.features[-1] for r in got) == [0, 19 / 30, 19 / 30]

@@ -31,24 +31,23 @@ ASSIGNED = re.compile(
 )
 #: Marks after a value without quotes that belong to the text around it.
 CLOSING = "\"',;.)]}>"
-#: Words of a dictionary, the fewest documents that a word needs to be in it, and the buckets of paths and neighbours.
-DICTIONARY_WORDS, LEAST_DOCUMENTS = 20_000, 5
+#: The fewest documents that a word needs to be in the dictionary, and the buckets of paths and neighbours.
+LEAST_DOCUMENTS = 5
 PATHS = NEIGHBOURS = 8
 AROUND = 60
 TRAINING_FINDINGS = 20_000
 SECRET_PROBABILITY = 0.5
 
 
-def dictionary(docs: DataFrame) -> set[str]:
-    """The words of four letters and more that most documents have; at most ``DICTIONARY_WORDS``."""
+def dictionary(docs: DataFrame) -> DataFrame:
+    """``word``: the words of 4 to 32 letters that at least ``LEAST_DOCUMENTS`` documents have."""
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
     counts = words.filter(F.length("word").between(4, 32)).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return {r.word for r in counts.filter(F.col("n") >= LEAST_DOCUMENTS).orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).collect()}
+    return counts.filter(F.col("n") >= LEAST_DOCUMENTS).select("word")
 
 
-def features(value: str, source: str | None, before: str, after: str, words: set[str]) -> list[float]:
+def features(value: str, source: str | None, before: str, after: str) -> list[float]:
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "m" for c in value]
-    runs = re.findall(r"[a-z]{4,}", value.lower())
     near = [0.0] * NEIGHBOURS
     for word in re.findall(r"\w+", before.lower())[-3:] + re.findall(r"\w+", after.lower())[:3]:
         near[crc32(word.encode()) % NEIGHBOURS] += 1
@@ -57,7 +56,6 @@ def features(value: str, source: str | None, before: str, after: str, words: set
     return [
         float(len(value)),
         sum(a != b for a, b in pairwise(kinds)) / len(value),
-        sum(len(r) for r in runs if r in words) / len(value),
         *(kinds.count(k) / len(value) for k in "dulm"),
         len(set(value)) / len(value),
         *path,
@@ -83,10 +81,10 @@ def candidates(text: str) -> list[tuple[int, int, int | None]]:
     return sorted(found, key=lambda c: c[0])
 
 
-def findings(docs: DataFrame, words: set[str]) -> DataFrame:
-    """``doc_id, start, end, assigned, features`` for every candidate in ``docs`` (``doc_id, text, source``).
+def findings(docs: DataFrame) -> DataFrame:
+    """``doc_id, start, end, assigned, runs, features`` for every candidate in ``docs`` (``doc_id, text, source``).
 
-    ``assigned`` says whether the text gives it to a name such as ``token``.  That
+    ``runs`` are its runs of letters, which may be words.  ``assigned`` says whether the text gives it to a name such as ``token``.  That
     name is no feature, so the forest has to find other marks of a secret.
     """
 
@@ -96,14 +94,23 @@ def findings(docs: DataFrame, words: set[str]) -> DataFrame:
             for doc_id, text, source in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "source"))):
                 for start, end, name in candidates(text or ""):
                     before = text[max(0, start - AROUND) : start if name is None else name]
-                    marks = features(text[start:end], source, before, text[end : end + AROUND], words)
-                    rows.append((doc_id, start, end, name is not None, marks))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, kinds)], names)
+                    value = text[start:end]
+                    runs = re.findall(r"[a-z]{4,}", value.lower())
+                    rows.append((doc_id, start, end, name is not None, runs, features(value, source, before, text[end : end + AROUND])))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 6, kinds)], names)
 
-    names = ["doc_id", "start", "end", "assigned", "features"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.float64())]
+    names = ["doc_id", "start", "end", "assigned", "runs", "features"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.string()), pa.list_(pa.float64())]
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("source").cast("string"))
-    return rows.mapInArrow(found, "doc_id long, start long, end long, assigned boolean, features array<double>")
+    return rows.mapInArrow(found, "doc_id long, start long, end long, assigned boolean, runs array<string>, features array<double>")
+
+
+def with_dictionary_coverage(found: DataFrame, words: DataFrame) -> DataFrame:
+    """``found`` with one feature more: how much of each candidate is made of ``words``."""
+    found = stored(found.withColumn("id", F.monotonically_increasing_id()), "secret_candidates")
+    known = found.select("id", F.explode("runs").alias("word")).join(words, "word").groupBy("id").agg(F.sum(F.length("word")).alias("letters"))
+    coverage = F.coalesce("letters", F.lit(0)) / (F.col("end") - F.col("start"))
+    return found.join(known, "id", "left").withColumn("features", F.array_append("features", coverage)).drop("id", "runs", "letters")
 
 
 def scan(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
@@ -114,7 +121,7 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     others for harmless.  If all labels agree, every candidate gets that label.
     Null and empty texts have no candidates.
     """
-    rows = stored(findings(docs, dictionary(docs)), "secret_candidates")
+    rows = stored(with_dictionary_coverage(findings(docs), dictionary(docs)), "secret_features")
     known = rows.withColumn("label", F.col("assigned").cast("double"))
     if labelled is not None:
         known = rows.join(labelled.select("doc_id", "start", "end", F.col("secret").cast("double").alias("label")), ["doc_id", "start", "end"])
