@@ -1,12 +1,15 @@
-"""Jobs conforming decoy events to their envelopes and writing them back as a log."""
+"""Jobs conforming decoy events to their envelopes, writing them back as a log and publishing them."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapline.operators import normalize
+from trapline.operators import normalize, publication
 from trapline.operators.routing import is_web
+from trapline.plans.inputs import decoy_events
 from trapline.session import new_output_dir, stored
 from trapline.sources import logs
 from trapline.sources.tables import read_table
@@ -33,3 +36,14 @@ def write_event_log(spark: SparkSession, base: str, log_dir: str | None = None)
     lines = stored(ssh.unionByName(web), "event_lines")
     lines.select("line").write.mode("append").text(log_dir or new_output_dir(spark, "event_log"))
     return lines
+
+
+def shareable_events(spark: SparkSession, base: str, secret: str | None = None, target: str | None = None) -> DataFrame:
+    """Write all decoy events, fit to be published, to the new folder ``target`` and return them.
+
+    Keep ``secret`` to get the same pseudonyms in later runs; without one, nobody can link two runs.
+    """
+    events = publication.shareable_events(decoy_events(spark, base), secret or secrets.token_hex(32))
+    target = target or new_output_dir(spark, "shareable_events")
+    events.write.parquet(target)
+    return spark.read.schema(events.schema).parquet(target)
