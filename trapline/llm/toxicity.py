@@ -97,15 +97,14 @@ def _without_copies(sets: list[np.ndarray]) -> list[int]:
     return firsts
 
 
-def severity_grades(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """Grade texts of which only is known whether they are toxic: 0 if not, else 1 or 2.
+def severity_grades(sets: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Grade texts, given as word sets, of which only is known whether they are toxic: 0 if not, else 1 or 2.
 
     Grade 2 goes to toxic texts with more telling words than the median one has.
     A word is telling if toxic texts have it far more often than their number
     would explain.
     """
     toxic = np.asarray(toxic, bool)
-    sets = _word_sets(texts)
     _, documents, owner, column = _index(sets)
     share = toxic.mean() if len(toxic) else 0.0
     hits = np.bincount(column[toxic[owner]], minlength=len(documents))
@@ -135,13 +134,12 @@ def _descend(owner: np.ndarray, column: np.ndarray, above: np.ndarray, words: in
     return weights, thresholds
 
 
-def fit(texts: pa.Array, grades: np.ndarray) -> SeverityModel:
-    """Fit to texts, which may be null, and their grades 0, 1, ...
+def fit(sets: list[np.ndarray], grades: np.ndarray) -> SeverityModel:
+    """Fit to the word sets of texts and their grades 0, 1, ...
 
     Copies and near copies of a text count once, or a single mislabelled text
     that was copied often would make its words look toxic.
     """
-    sets = _word_sets(texts)
     firsts = _without_copies(sets)
     sets, grades = [sets[i] for i in firsts], np.asarray(grades, np.int64)[firsts]
     above = (grades[:, None] >= np.arange(1, max(grades.max(initial=0), 1) + 1)).astype(float)
@@ -180,9 +178,24 @@ def train(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(TRAINING_DOCUMENTS)
     # At most TRAINING_DOCUMENTS rows of two small values.
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(sample), "doc_id")
-    table = rows.select("doc_id", "text", "toxic").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    texts = table["text"].combine_chunks()
-    return fit(texts, severity_grades(texts, table["toxic"].to_numpy()))
+    rows = rows.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "toxic", "text")
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_parts(batches):
+            sets = _word_sets(batch["text"])
+            ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+            words = np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)
+            yield batch.drop_columns("text").append_column("words", pa.ListArray.from_arrays(ends, words))
+
+    # Only hashes of distinct words leave the executors.
+    table = rows.mapInArrow(hashed, "doc_id long, text_hash long, toxic boolean, words array<long>").toArrow()
+    sets = []
+    for lists in table["words"].chunks:
+        words, ends = lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy()
+        sets += [words[a:b] for a, b in zip(ends[:-1], ends[1:])]
+    order = np.lexsort((table["text_hash"].to_numpy(), table["doc_id"].to_numpy()))
+    sets = [sets[i] for i in order]
+    return fit(sets, severity_grades(sets, table["toxic"].to_numpy()[order]))
 
 
 def score(docs: DataFrame, model: SeverityModel) -> DataFrame:
