@@ -1,20 +1,18 @@
 """Approximate counts for fleets too large for exact distinct counting.
 
 Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
-target relative error.  Heavy values are found from a bounded random sample
-(every value holding more than 1/20 of a field's rows is in it with
-overwhelming probability) and then counted exactly against a broadcast of the
-sampled candidates, whose size is capped by the sample size.
+target relative error.  Heavy values come from a frequent-items sketch, which
+is built where the rows are and merged, so one pass and bounded memory do.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RSD = 0.01
-CANDIDATE_SAMPLE = 20_000
-SEED = 7
+#: Values that a sketch keeps: counts are off by less than a thousandth of all rows.
+TRACKED = 10_000
 
 
 def approx_distinct(keyed: DataFrame, value_cols: list[str], out: str = "estimate") -> DataFrame:
@@ -27,18 +25,9 @@ def approx_distinct(keyed: DataFrame, value_cols: list[str], out: str = "estimat
 
 
 def approx_top_values(pairs: DataFrame, n: int = 20) -> DataFrame:
-    """Up to ``n`` heavy values per field from ``(field, value)`` rows.
+    """``field, value, estimate``: up to ``n`` heavy values per field from ``(field, value)`` rows without nulls.
 
-    Candidates: distinct values of a per-field sample of about
-    ``CANDIDATE_SAMPLE`` rows, so the broadcast side is bounded.  Estimates are
-    the exact counts of the candidates.
+    Values too rare to be told from the sketch's error are left out.
     """
-    totals = pairs.groupBy("field").agg(F.count(F.lit(1)).alias("_t"))
-    frac = F.least(F.lit(1.0), F.lit(float(CANDIDATE_SAMPLE)) / F.col("_t"))
-    sampled = pairs.join(F.broadcast(totals), "field").filter(F.rand(SEED) < frac)
-    candidates = sampled.select("field", "value").distinct()
-    counted = pairs.join(F.broadcast(candidates), ["field", "value"]).groupBy("field", "value").agg(
-        F.count(F.lit(1)).alias("estimate")
-    )
-    w = Window.partitionBy("field").orderBy(F.col("estimate").desc(), F.col("value").asc())
-    return counted.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).drop("_r")
+    top = pairs.groupBy("field").agg(F.expr(f"approx_top_k(value, {n}, {TRACKED})").alias("top"))
+    return top.select("field", F.inline("top").alias("value", "estimate"))

@@ -36,3 +36,9 @@ def events_for(events: DataFrame, route: str) -> DataFrame:
     if route == WEB:
         return web_events(events)
     raise ValueError(f"unknown route {route!r}; expected 'ssh' or 'web'")
+
+
+def for_every_route(counts: DataFrame) -> DataFrame:
+    """``counts`` by ``route``, with a row of zeros for each decoy that has none."""
+    routes = counts.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, (SSH, WEB, COWRIE)))).alias("route"))
+    return routes.join(counts, "route", "left").fillna(0)

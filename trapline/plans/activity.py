@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trapline.operators import agents, approx, archive, clusters, commands, frequency, imports, profiles, requests, trends
 from trapline.operators.payloads import read_payload_files
-from trapline.operators.routing import route_of
+from trapline.operators.routing import for_every_route, route_of
 from trapline.plans import enrichment, ingest
 from trapline.plans.inputs import cowrie_events, decoy_events, route_events
 from trapline.plans.reports import all_credentials, keyed_addresses
@@ -108,11 +108,11 @@ def credential_clusters(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_ips(spark: SparkSession, base: str) -> DataFrame:
-    return approx.approx_distinct(keyed_addresses(spark, base), ["ip"])
+    return for_every_route(approx.approx_distinct(keyed_addresses(spark, base), ["ip"]))
 
 
 def approx_credential_pairs(spark: SparkSession, base: str) -> DataFrame:
-    return approx.approx_distinct(all_credentials(spark, base), ["username", "password"])
+    return for_every_route(approx.approx_distinct(all_credentials(spark, base), ["username", "password"]))
 
 
 def approx_top_values(spark: SparkSession, base: str) -> DataFrame:

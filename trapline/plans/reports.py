@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapline.operators import distinct, frequency
-from trapline.operators.routing import COWRIE, SSH, WEB, events_for, route_of
+from trapline.operators.routing import COWRIE, SSH, WEB, events_for, for_every_route, route_of
 from trapline.plans import enrichment, exports
 from trapline.plans.inputs import cowrie_events, decoy_events
 from trapline.session import new_output_dir, stored
@@ -147,7 +147,7 @@ def keyed_addresses(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_ip_count(spark: SparkSession, base: str) -> DataFrame:
-    return distinct.distinct_counts(keyed_addresses(spark, base))
+    return for_every_route(distinct.distinct_counts(keyed_addresses(spark, base)))
 
 
 def all_credentials(spark: SparkSession, base: str) -> DataFrame:
@@ -162,4 +162,4 @@ def all_credentials(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_credential_pairs(spark: SparkSession, base: str) -> DataFrame:
-    return distinct.credential_pairs(all_credentials(spark, base))
+    return for_every_route(distinct.credential_pairs(all_credentials(spark, base)))
