@@ -14,7 +14,7 @@ import pytest
 from tests import brute
 from tests.test_activity import UNIFIED, minutes
 from trapline.operators import commands, imports, normalize, profiles
-from trapline.operators.requests import web_requests
+from trapline.operators.requests import joined, web_requests
 from trapline.operators.routing import is_web
 from trapline.plans import reports
 from trapline.sources import logs
@@ -65,6 +65,12 @@ def test_web_requests(spark):
     }
 
 
+def test_requests_of_many_clients_come_together():
+    rows = [("a/hp-ssh.log", f"10.0.{i // 250}.{i % 250}", "GET", "/", i, 200, False, None) for i in range(3000)]
+    columns = ["file_path", "client_ip", "method", "path", "line_no", "status", "first", "event_type"]
+    assert [len(found) for found in joined(iter([pd.DataFrame(rows, columns=columns)]))] == [3000]
+
+
 def test_csv_records():
     text = 'a,"b ""c"", \r\nd",\r\n"broken"x,1\nq"uo"te, ,\r,\n\n"open,1\nend,'
     assert list(imports.records(text)) == [["a", 'b "c", \r\nd', ""], None, ['q"uo"te', " ", "\r", ""], [""], None, ["end", ""]]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 FIRST_TYPES = ("item_editing", "item_delete", "search")
 #: Method, target and status of a request in an access line.
 REQUEST = r'(?s)^"(\S+) (.*) HTTP/[^\s"]+" (\d{3})(?: .*)?$'
+#: Requests that are handed back to Spark together; most clients make few of a kind.
+TOGETHER = 10_000
+KEY = ["file_path", "client_ip", "method", "path"]
 SCHEMA = "file_path string, line_no long, client_ip string, method string, path string, event_types array<string>, status int"
 
 
@@ -32,6 +35,20 @@ def _requests(rows: Iterator[tuple]) -> Iterator[list]:
     yield from open_
 
 
+def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The requests of events that are sorted by ``KEY`` and line."""
+    columns = [*KEY, "line_no", "status", "first", "event_type"]
+    rows = (r for batch in batches for r in batch[columns].itertuples(index=False, name=None))
+    found = (
+        (file, line, ip, method, path, types, status)
+        for (file, ip, method, path), group in groupby(rows, lambda r: r[:4])
+        for line, types, status in _requests(r[4:] for r in group)
+    )
+    while some := list(islice(found, TOGETHER)):
+        out = pd.DataFrame(some, columns=["file_path", "line_no", "client_ip", "method", "path", "event_types", "status"])
+        yield out.astype({"status": "Int32"})
+
+
 def web_requests(web: DataFrame) -> DataFrame:
     """One row for each request: its first line, the types of its JSON events, and the status of its access line.
 
@@ -51,19 +68,10 @@ def web_requests(web: DataFrame) -> DataFrame:
         access.alias("access"), "event_type",
         F.coalesce(~access & (event_type.isin(*FIRST_TYPES) | event_type.startswith("access_")), F.lit(False)).alias("first"),
     )
-    key = ["file_path", "client_ip", "method", "path"]
     whole = F.col("file_path").isNotNull() & F.col("client_ip").isNotNull() & F.col("method").isNotNull() & F.col("path").isNotNull()
     types = F.when(F.col("access"), F.array().cast("array<string>")).otherwise(F.array("event_type"))
     single = events.filter(~whole).select("file_path", "line_no", "client_ip", "method", "path", types.alias("event_types"), "status")
 
-    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = [*key, "line_no", "status", "first", "event_type"]
-        rows = (r for batch in batches for r in batch[columns].itertuples(index=False, name=None))
-        for (file, ip, method, path), group in groupby(rows, lambda r: r[:4]):
-            found = [(file, line, ip, method, path, types, status) for line, types, status in _requests(r[4:] for r in group)]
-            out = pd.DataFrame(found, columns=["file_path", "line_no", "client_ip", "method", "path", "event_types", "status"])
-            yield out.astype({"status": "Int32"})
-
     together = events.filter(whole).withColumn("status", F.when(F.col("access"), F.col("status")).otherwise(-1))
-    together = together.repartition(*key).sortWithinPartitions(*key, "line_no")
-    return together.mapInPandas(join, SCHEMA).union(single)
+    together = together.repartition(*KEY).sortWithinPartitions(*KEY, "line_no")
+    return together.mapInPandas(joined, SCHEMA).union(single)
