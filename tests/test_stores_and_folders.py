@@ -6,8 +6,10 @@ import datetime as dt
 import json
 import random
 
+import numpy as np
+
 from trapline.operators import enrich
-from trapline.operators.families import payload_families
+from trapline.operators.families import payload_families, perhaps_alike, run_hashes, sample
 from trapline.operators.lookup import function_lookup, table_lookup
 from trapline.plans import enrichment, payloads
 from trapline.sources import textlogs
@@ -139,3 +141,13 @@ def test_payload_families(spark):
     for i, family in enumerate(families):
         paths = sorted(p for p, _ in rows if p.split("-")[1] == str(i))
         assert {got[p] for p in paths} == {(paths[0], len(family))}, i
+
+
+def test_samples_tell_unlike_files():
+    rng = random.Random(4)
+    for size in (300, 5000, 60000):
+        data = rng.randbytes(size)
+        # Most of a file is the same in each copy: 0.95, 0.88, 0.7 and 0.6 of it.
+        copies = [data[: int(size * share)] + rng.randbytes(size - int(size * share)) for share in (0.95, 0.88, 0.7, 0.6)]
+        samples = np.stack([sample(run_hashes(c)) for c in copies])
+        assert perhaps_alike(sample(run_hashes(data)), samples).tolist() == [0, 1], size

@@ -27,6 +27,9 @@ RUN = 8
 KEPT = 4096
 BANDS, BAND = 16, 4
 LINKS, LEADS = 0.72, 0.87
+#: Most files of a bucket are far from its leaders.  A sample of ``SAMPLE`` runs tells them apart: files that
+#: have less than ``MAYBE`` of it in common are not compared.  It errs by about 0.02, a sixth of what is left to ``LINKS``.
+SAMPLE, MAYBE = 512, 0.6
 FACTORS = np.random.default_rng(8).integers(1, 1 << 63, BANDS * BAND, np.uint64) | np.uint64(1)
 
 
@@ -35,15 +38,29 @@ def _spread(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def sketch(content: bytes) -> np.ndarray:
-    """The smallest hashes of the distinct ``RUN``-byte runs; a shorter content is one run."""
+def run_hashes(content: bytes) -> np.ndarray:
+    """The hashes of the distinct ``RUN``-byte runs in rising order; a shorter content is one run."""
     data = np.frombuffer(content, np.uint8)
     if len(data) < RUN:
         return _spread(np.array([int.from_bytes(content, "little") + ((len(content) + 1) << 56)], np.uint64))
     runs = np.zeros(len(data) - RUN + 1, np.uint64)
     for i in range(RUN):
         runs = (runs << np.uint64(8)) | data[i : i + len(runs)]
-    return np.unique(_spread(_spread(runs)))[:KEPT]
+    return np.unique(_spread(_spread(runs)))
+
+
+def sample(hashes: np.ndarray) -> np.ndarray:
+    """Some bits of the smallest hash in each of ``SAMPLE`` classes; 0 if a class is empty."""
+    classes, first = np.unique(hashes % np.uint64(SAMPLE), return_index=True)
+    found = np.zeros(SAMPLE, np.uint16)
+    found[classes.astype(int)] = np.maximum((hashes[first] // np.uint64(SAMPLE)).astype(np.uint16), 1)
+    return found
+
+
+def perhaps_alike(mine: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The rows of ``others`` whose sample has so much in common with ``mine`` that the files can be linked."""
+    both = np.count_nonzero((others == mine) & (mine > 0), axis=1)
+    return np.flatnonzero(both >= MAYBE * np.count_nonzero(others | mine, axis=1))
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -54,11 +71,12 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _sketched(files: DataFrame) -> DataFrame:
-    """``path, digest, sketch, bands`` of each file."""
+    """``path, digest, sketch, sample, bands`` of each file."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sketches = [sketch(c.as_buffer().to_pybytes()) for c in batch["content"]]
+            hashes = [run_hashes(c.as_buffer().to_pybytes()) for c in batch["content"]]
+            sketches = [h[:KEPT] for h in hashes]
             least = [np.array([_spread(s * f).min() for f in FACTORS]).reshape(BANDS, BAND) for s in sketches]
             bands = [_spread(m @ FACTORS[:BAND]).view(np.int64) for m in least]
             yield pa.record_batch(
@@ -66,28 +84,33 @@ def _sketched(files: DataFrame) -> DataFrame:
                     "path": batch["path"],
                     "digest": batch["digest"],
                     "sketch": pa.array([s.tobytes() for s in sketches], pa.binary()),
+                    "sample": pa.array([sample(h).tobytes() for h in hashes], pa.binary()),
                     "bands": pa.array(bands, pa.list_(pa.int64())),
                 }
             )
 
     rows = files.select("path", F.sha2("content", 256).alias("digest"), "content")
-    return rows.mapInArrow(run, "path string, digest string, sketch binary, bands array<long>")
+    return rows.mapInArrow(run, "path string, digest string, sketch binary, sample binary, bands array<long>")
 
 
 def _links(buckets: DataFrame) -> DataFrame:
     """``digest, leader`` for the files of each bucket, which are read one after the other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (r for batch in batches for r in zip(*(batch[c].to_pylist() for c in ("band", "key", "digest", "sketch"))))
+        rows = (r for batch in batches for r in zip(*(batch[c].to_pylist() for c in ("band", "key", "digest", "sketch", "sample"))))
         for _, group in groupby(rows, lambda r: r[:2]):
             leaders: list[tuple[str, np.ndarray]] = []
-            for _, _, digest, data in group:
-                mine = np.frombuffer(data, np.uint64)
-                near = [(leader, similarity(mine, other)) for leader, other in leaders]
+            samples = np.zeros((16, SAMPLE), np.uint16)  # of the leaders; the rest is room for more
+            for _, _, digest, data, some in group:
+                mine, some = np.frombuffer(data, np.uint64), np.frombuffer(some, np.uint16)
+                near = [(leaders[i][0], similarity(mine, leaders[i][1])) for i in perhaps_alike(some, samples[: len(leaders)])]
                 linked = [leader for leader, s in near if s >= LINKS]
                 if linked:
                     yield pa.record_batch({"digest": pa.array([digest] * len(linked)), "leader": pa.array(linked)})
                 if not any(s >= LEADS for _, s in near):
+                    if len(leaders) == len(samples):
+                        samples = np.concatenate([samples, np.zeros_like(samples)])
+                    samples[len(leaders)] = some
                     leaders.append((digest, mine))
 
     order = ["band", "key"]
@@ -97,10 +120,10 @@ def _links(buckets: DataFrame) -> DataFrame:
 def payload_families(files: DataFrame) -> DataFrame:
     """``path, family, members`` for each of ``files`` (``path, content``); ``family`` is its smallest path."""
     sketched = stored(_sketched(files), "payload_sketches")
-    different = sketched.groupBy("digest").agg(F.any_value("sketch").alias("sketch"), F.any_value("bands").alias("bands"))
+    different = sketched.groupBy("digest").agg(F.any_value("sketch").alias("sketch"), F.any_value("sample").alias("sample"), F.any_value("bands").alias("bands"))
     bands = different.select("digest", F.posexplode("bands").alias("band", "key"))
     shared = bands.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    buckets = bands.join(shared, ["band", "key"]).join(different.select("digest", "sketch"), "digest")
+    buckets = bands.join(shared, ["band", "key"]).join(different.select("digest", "sketch", "sample"), "digest")
     groups = connected_components(stored(_links(buckets).distinct(), "payload_links"), "digest", "leader")
     member = sketched.select("path", "digest").join(groups, sketched["digest"] == groups["node"], "left")
     member = member.select("path", F.coalesce("component", "digest").alias("component"))
