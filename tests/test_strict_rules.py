@@ -71,6 +71,28 @@ def test_late_files_and_reruns(spark, tmp_path):
     assert spark.read.parquet(f"{store}/rejects").count() == 2
 
 
+def _many_lines(spark):
+    value = F.when(F.col("id") % 5 == 0, "no event").otherwise('{"a": 1}')
+    return spark.range(400).select(
+        F.lit("s/hp-ssh.log.2024-01-01").alias("file_path"), (F.col("id") * 1024).alias("line_no"),
+        F.lit(datetime.datetime(2024, 1, 2)).cast("timestamp_ntz").alias("shipped_at"), value.alias("value"),
+    )
+
+
+def _stored_files(store):
+    return [len(list((store / kind).rglob("part-*.parquet"))) for kind in ("events", "rejects")]
+
+
+def test_lines_of_a_log_file_are_stored_together(spark, tmp_path):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        assert ingest_lines(_many_lines(spark), str(tmp_path / "store")).count() == 320
+    finally:
+        spark.conf.unset(coalesce)
+    assert _stored_files(tmp_path / "store") == [1, 1]
+
+
 def test_streamed_commands_of_any_length(spark, tmp_path):
     long = "é" * 1_500_000
     data = f"ls\r{long}\rpwd\rrest".encode()

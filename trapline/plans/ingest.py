@@ -35,6 +35,9 @@ REJECT_SCHEMA = "file_path string, line_no long, value string, reason string, se
 # Line numbers take the low 32 bits of seq, the rank of the file path the rest.
 LINE_BITS = 32
 
+# Lines of one log file that are written to one stored file at most.
+STORED_LINES = 1 << 20
+
 
 def sensor_of(path) -> F.Column:
     return first_segment(path)
@@ -49,6 +52,14 @@ def with_location(df: DataFrame) -> DataFrame:
     return df.withColumn("sensor", sensor_of(F.col("file_path"))).withColumn("day", day_of(F.col("file_path")))
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """The same rows with those of one log file together, so that each stored folder gets few files.
+
+    Otherwise every task adds a small file to every folder.  Very long log files are spread over several tasks.
+    """
+    return rows.repartition("sensor", "day", "file_path", F.floor(F.col("line_no") / STORED_LINES))
+
+
 def file_ranks(files: DataFrame) -> DataFrame:
     """Dense rank of each distinct file path in code-point order.
 
@@ -80,7 +91,7 @@ def ingest_lines(lines: DataFrame, store: str) -> DataFrame:
             .select(*[c for c in INGESTED_COLUMNS if c != "seq"])
         )
         (
-            events.sortWithinPartitions("sensor", "day", "file_path", "line_no")
+            gathered(events).sortWithinPartitions("sensor", "day", "file_path", "line_no")
             .write.mode("append")
             .partitionBy("sensor", "day")
             .parquet(events_dir)
@@ -89,7 +100,7 @@ def ingest_lines(lines: DataFrame, store: str) -> DataFrame:
             "file_path", "line_no", "sensor", "day", "value",
             F.lit("not_json_object_or_access_line").alias("reason"),
         )
-        rejects.write.mode("append").partitionBy("sensor", "day").parquet(rejects_dir)
+        gathered(rejects).write.mode("append").partitionBy("sensor", "day").parquet(rejects_dir)
     finally:
         classified.unpersist()
     return stored_events(spark, store)
