@@ -49,3 +49,10 @@ def test_blocks_copies_and_odd_vectors(spark, monkeypatch):
 def test_nothing_to_link(spark, rows):
     got = e.embedding_groups(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [tuple(r) for r in got] == [(r[0], 0, r[0], True) for r in rows]
+
+
+def test_rows_do_not_go_through_the_driver(spark, capsys):
+    rows = [(i, [1.0, i / 100], 0, "x") for i in range(20)]
+    e.embedding_groups(spark.createDataFrame(rows, SCHEMA)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

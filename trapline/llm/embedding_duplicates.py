@@ -121,7 +121,7 @@ def linked_vectors(classes: DataFrame, size: int, cosine: float = COSINE) -> Dat
         a, b = (np.concatenate(side) for side in zip(*found))
         return pa.table({"a": vec[one][a], "b": vec[two][b]})
 
-    rows = tasks.join(blocks, ["label", "block"]).join(classes.select("vec", "unit"), "vec")
+    rows = tasks.join(blocks.hint("merge"), ["label", "block"]).join(classes.select("vec", "unit"), "vec")
     return rows.groupBy("label", "i", "j").applyInArrow(compare, "a long, b long")
 
 
@@ -159,17 +159,18 @@ def embedding_groups(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame
     if links is None:
         links = classes.select(F.col("vec").alias("a"), F.col("vec").alias("b"))
     links = stored(links, "vector_links")
+    # All these tables have a row for each class or vector, so none is sent through the driver.
     both = links.union(links.select("b", "a"))
     copies = classes.select(F.col("vec").alias("b"), "copies")
-    others = both.join(copies, "b").groupBy(F.col("a").alias("vec")).agg(F.sum("copies").alias("others"))
+    others = both.join(copies.hint("merge"), "b").groupBy(F.col("a").alias("vec")).agg(F.sum("copies").alias("others"))
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "vec")
-    joined = classes.drop("unit").join(groups, "vec", "left").join(others, "vec", "left")
+    joined = classes.drop("unit").join(groups.hint("merge"), "vec", "left").join(others.hint("merge"), "vec", "left")
     joined = joined.withColumn("component", F.coalesce("component", "vec"))
     firsts = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
     n_links = F.col("copies") - 1 + F.coalesce("others", F.lit(0))
-    named = joined.join(firsts, "component").select(F.col("vec").alias("key"), n_links.alias("n_links"), "component_id")
+    named = joined.join(firsts.hint("merge"), "component").select(F.col("vec").alias("key"), n_links.alias("n_links"), "component_id")
     key = F.when(F.col("unit").isNotNull(), F.col("key")).alias("key")
-    return usable.select("vec_id", key).join(named, "key", "left").select(
+    return usable.select("vec_id", key).join(named.hint("merge"), "key", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),

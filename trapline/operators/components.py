@@ -4,7 +4,8 @@ Alternates two rewrites of the edges until they form stars: "large" links every
 greater neighbour of a node to the node's smallest neighbour, "small" does the
 same for the smaller neighbours.  Distances shrink by a constant factor each
 round, so long chains need few rounds.  Only minima are aggregated, so a node
-with very many neighbours is combined before the shuffle.
+with very many neighbours is combined before the shuffle.  Joins are merge joins:
+stars take little room when stored, and Spark would send them through the driver.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ from trapline.session import stored
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").union(edges.select("v", "u"))
     smallest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-    return both.filter(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return both.filter(F.col("v") > F.col("u")).join(smallest.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = edges.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = edges.join(smallest.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.union(smallest.select("u", F.col("m").alias("v"))).filter(F.col("u") != F.col("v")).distinct()
 
 
