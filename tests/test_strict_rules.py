@@ -93,6 +93,12 @@ def test_lines_of_a_log_file_are_stored_together(spark, tmp_path):
     assert _stored_files(tmp_path / "store") == [1, 1]
 
 
+def test_streamed_lines_of_a_log_file_are_stored_together(spark, tmp_path):
+    _many_lines(spark).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    assert jobs.stream_ingest(spark, str(tmp_path / "landing"), str(tmp_path / "work")).count() == 320
+    assert _stored_files(tmp_path / "work" / "store") == [1, 1]
+
+
 def test_streamed_commands_of_any_length(spark, tmp_path):
     long = "é" * 1_500_000
     data = f"ls\r{long}\rpwd\rrest".encode()

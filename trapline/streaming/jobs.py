@@ -25,6 +25,7 @@ from trapline.functions.commands import command_class
 from trapline.operators import enrich, frequency, payloads
 from trapline.operators.lookup import Lookup
 from trapline.operators.routing import COWRIE, SSH, WEB, route_of
+from trapline.plans.ingest import gathered
 from trapline.sources import cowrie, logs
 from trapline.sources.schemas import COWRIE_LINES, DECOY_LINES, PAYLOAD_FILES, SHELL_CHUNKS
 from trapline.sources.snapshots import read_or_none
@@ -96,12 +97,12 @@ def _store(changes: DataFrame, store: str, batch_id: int) -> tuple[DataFrame, Da
     try:
         lines = logs.classify_lines(changes.filter("value is not null").drop("kind", "old_kind"))
         events = logs.events_of(lines, ["version", *place]).withColumn("route", route_of())
-        _write_batch(events, f"{store}/events", batch_id, place)
+        _write_batch(gathered(events), f"{store}/events", batch_id, place)
         rejects = lines.filter("kind = 'reject'").select("file_path", "line_no", "value", "version", *place)
-        _write_batch(rejects, f"{store}/rejects", batch_id, place)
+        _write_batch(gathered(rejects), f"{store}/rejects", batch_id, place)
         replaced = changes.filter("value is not null and old_version > 0")
         replaced = replaced.select("file_path", "line_no", F.col("old_version").alias("version"), *place)
-        _write_batch(replaced, f"{store}/replaced", batch_id, place)
+        _write_batch(gathered(replaced), f"{store}/replaced", batch_id, place)
     finally:
         changes.unpersist()
     stored = _read_or_empty(spark, f"{store}/events", EVENTS)
