@@ -8,8 +8,9 @@ from tests.test_parsing import lines_df
 from trapline.operators import accounts, normalize
 from trapline.operators.events import access_events, json_events
 from trapline.plans import exports
-from trapline.plans.ingest import ingest_lines
+from trapline.plans.ingest import PLACE, gathered, ingest_lines, with_location
 from trapline.sources import cowrie, logs
+from trapline.sources.logs import latest_copies
 from trapline.streaming import jobs
 
 
@@ -93,6 +94,11 @@ def test_lines_of_a_log_file_are_stored_together(spark, tmp_path):
     assert _stored_files(tmp_path / "store") == [1, 1]
 
 
+def test_gathered_lines_are_moved_once(spark):
+    plan = latest_copies(gathered(with_location(_many_lines(spark))), PLACE)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_streamed_lines_of_a_log_file_are_stored_together(spark, tmp_path):
     _many_lines(spark).coalesce(1).write.parquet(str(tmp_path / "landing"))
     assert jobs.stream_ingest(spark, str(tmp_path / "landing"), str(tmp_path / "work")).count() == 320

@@ -38,6 +38,9 @@ LINE_BITS = 32
 # Lines of one log file that are written to one stored file at most.
 STORED_LINES = 1 << 20
 
+# Where a line belongs; very long log files have several parts.
+PLACE = ("sensor", "day", "file_path", "part")
+
 
 def sensor_of(path) -> F.Column:
     return first_segment(path)
@@ -53,11 +56,11 @@ def with_location(df: DataFrame) -> DataFrame:
 
 
 def gathered(rows: DataFrame) -> DataFrame:
-    """The same rows with those of one log file together, so that each stored folder gets few files.
+    """The same rows with a number for their ``part`` of a log file, and those of one part together.
 
-    Otherwise every task adds a small file to every folder.  Very long log files are spread over several tasks.
+    Each stored folder then gets few files.  Otherwise every task adds a small file to every folder.
     """
-    return rows.repartition("sensor", "day", "file_path", F.floor(F.col("line_no") / STORED_LINES))
+    return rows.withColumn("part", F.xxhash64("file_path", F.floor(F.col("line_no") / STORED_LINES))).repartition("part")
 
 
 def file_ranks(files: DataFrame) -> DataFrame:
@@ -78,29 +81,29 @@ def ingest_lines(lines: DataFrame, store: str) -> DataFrame:
     spark = lines.sparkSession
     events_dir = os.path.join(store, "events")
     rejects_dir = os.path.join(store, "rejects")
-    latest = with_location(logs.latest_copies(lines))
+    new = with_location(lines)
     for stored in (read_or_none(spark, events_dir, EVENT_SCHEMA), read_or_none(spark, rejects_dir, REJECT_SCHEMA)):
         if stored is not None:
-            same = [latest[c].eqNullSafe(stored[c]) for c in ("sensor", "day", "file_path", "line_no")]  # an unrotated file has no day
-            latest = latest.join(stored, same, "left_anti")
-    classified = logs.classify_lines(latest).persist()
+            same = [new[c].eqNullSafe(stored[c]) for c in ("sensor", "day", "file_path", "line_no")]  # an unrotated file has no day
+            new = new.join(stored, same, "left_anti")
+    # The text is moved once, before it is parsed: copies are found, and rows written, where the lines of a file are.
+    classified = logs.classify_lines(logs.latest_copies(gathered(new), PLACE)).filter("kind != 'blank'")
+    # Events do not need their text again.
+    text = F.when(F.col("kind") == "reject", F.col("value")).alias("value")
+    classified = classified.select(*PLACE, "line_no", "kind", "fields", text).persist()
     try:
         events = (
             logs.events_of(classified, ["sensor", "day"])
             .withColumn("route", route_of())
+            .sortWithinPartitions("sensor", "day", "file_path", "line_no")
             .select(*[c for c in INGESTED_COLUMNS if c != "seq"])
         )
-        (
-            gathered(events).sortWithinPartitions("sensor", "day", "file_path", "line_no")
-            .write.mode("append")
-            .partitionBy("sensor", "day")
-            .parquet(events_dir)
-        )
+        events.write.mode("append").partitionBy("sensor", "day").parquet(events_dir)
         rejects = classified.filter(F.col("kind") == "reject").select(
             "file_path", "line_no", "sensor", "day", "value",
             F.lit("not_json_object_or_access_line").alias("reason"),
         )
-        gathered(rejects).write.mode("append").partitionBy("sensor", "day").parquet(rejects_dir)
+        rejects.write.mode("append").partitionBy("sensor", "day").parquet(rejects_dir)
     finally:
         classified.unpersist()
     return stored_events(spark, store)
