@@ -88,3 +88,10 @@ def test_one_outcome_adds_nothing(spark):
 
 def test_no_documents(spark):
     assert p.personal_data(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_every_labelled_candidate_is_learned_from(spark):
+    found = spark.range(25_000).selectExpr(
+        "id as doc_id", "'ip' as kind", "true as base", "0 as start", "concat('1.2.3.', id) as value", "' ' as before", "' ' as after", "id < 256 as passes"
+    )
+    assert p.labelled(found).count() == 25_000

@@ -47,9 +47,9 @@ SAID = {
     "phone": ("phone|call|tel|fax|mobile|contact", "order|invoice|serial|ticket|part|version|reference|item|code"),
 }
 AROUND = 16
-#: Candidates to train on at most, of the base patterns and of the loose ones.
-TRAINING_CANDIDATES = 20_000
 PRECISION = 0.95
+#: Steps of probability between which a threshold can lie.
+STEPS = 1000
 FEATURES = ("kind", "base", "length", "digits", "letters", "capitals", "marks", "distinct", "opens", "spaced_before", "spaced_after", "word_before", "digit_near")
 
 
@@ -128,26 +128,33 @@ def _label(kind: Column, before: Column) -> Column:
     return F.when(F.col("base"), F.col("passes")).otherwise(loose)
 
 
+def labelled(found: DataFrame) -> DataFrame:
+    """``kind, base, features, label, held`` for every candidate whose label is known; a quarter is held out."""
+    known = found.withColumn("label", _label(F.col("kind"), F.col("before")).cast("double")).filter("label is not null")
+    held = F.xxhash64("value", "doc_id", "start") % 4 == 0
+    return _with_features(known).select("kind", "base", "features", "label", held.alias("held"))
+
+
 def train(found: DataFrame) -> tuple[GBTClassificationModel, list[tuple[str, bool, float]]] | None:
-    """The trees and the thresholds as ``kind, base, probability``, from a bounded sample of labelled candidates.
+    """The trees and the thresholds as ``kind, base, probability``, from all labelled candidates.
 
     None if all labels agree, as then there is nothing to tell apart.
     """
-    order = F.xxhash64("value", "doc_id", "start")
-    known = found.withColumn("label", _label(F.col("kind"), F.col("before")).cast("double")).filter("label is not null")
-    first = lambda rows: rows.orderBy(order, "start").limit(TRAINING_CANDIDATES)
-    sample = first(known.filter("base")).unionByName(first(known.filter("not base")))
-    sample = stored(_with_features(sample).select("kind", "base", "features", "label", (order % 4 == 0).alias("held")), "candidate_sample")
-    fitted = sample.filter(~F.col("held"))
+    known = stored(labelled(found), "labelled_candidates")
+    fitted = known.filter(~F.col("held"))
     if fitted.select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(fitted)
-    held = _chance(model, sample.filter("held"))
-    # From each probability down to it, the precision of all held-out candidates at or above it.
+    # Counted by steps of probability first, so the windows see few rows however many candidates there are.
     pattern = ["kind", "base"]
-    above = Window.partitionBy(pattern).orderBy(F.col("chance").desc())
-    both = F.col("base") | (F.min("label").over(Window.partitionBy(pattern)) < F.max("label").over(Window.partitionBy(pattern)))
-    cuts = held.select(*pattern, "chance", F.avg("label").over(above).alias("precision"), both.alias("both"))
+    steps = _chance(model, known.filter("held")).groupBy(*pattern, F.floor(F.col("chance") * STEPS).alias("step")).agg(
+        F.min("chance").alias("chance"), F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")
+    )
+    # From each probability down to it, the precision of all held-out candidates at or above it.
+    above, every = Window.partitionBy(pattern).orderBy(F.col("step").desc()), Window.partitionBy(pattern)
+    right = F.sum("right").over(every)
+    both = F.col("base") | ((right > 0) & (right < F.sum("n").over(every)))
+    cuts = steps.select(*pattern, "chance", (F.sum("right").over(above) / F.sum("n").over(above)).alias("precision"), both.alias("both"))
     cuts = cuts.filter(F.col("both") & (F.col("precision") >= PRECISION)).groupBy(pattern).agg(F.min("chance").alias("cut"))
     return model, [(r.kind, r.base, r.cut) for r in cuts.collect()]
 
