@@ -12,6 +12,7 @@ from trapline.plans.ingest import PLACE, gathered, ingest_lines, with_location
 from trapline.sources import cowrie, logs
 from trapline.sources.logs import latest_copies
 from trapline.streaming import jobs
+from trapline.streaming.lines import CHANGES
 
 
 def test_only_whole_objects_are_events(spark):
@@ -105,6 +106,13 @@ def test_streamed_lines_of_a_log_file_are_stored_together(spark, tmp_path):
     assert _stored_files(tmp_path / "work" / "store") == [1, 1]
 
 
+def test_streamed_lines_are_stored_by_their_known_kind(spark, tmp_path):
+    row = ("s/hp-ssh.log", 1, "s", None, '{"a": 1}', "reject", 1, "", 0, 0, 0)
+    new, gone = jobs._store(spark.createDataFrame([row], CHANGES), str(tmp_path), 0)
+    assert (new.count(), gone.count()) == (0, 0)
+    assert [r.value for r in jobs.current_rejects(spark, str(tmp_path)).collect()] == ['{"a": 1}']
+
+
 def test_streamed_commands_of_any_length(spark, tmp_path):
     long = "é" * 1_500_000
     data = f"ls\r{long}\rpwd\rrest".encode()

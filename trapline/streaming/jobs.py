@@ -93,16 +93,15 @@ def current_rejects(spark: SparkSession, store: str) -> DataFrame:
 def _store(changes: DataFrame, store: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Store the new events, rejects and replaced versions of a batch; return its new and its replaced events."""
     spark, place = changes.sparkSession, ("sensor", "day")
-    changes = changes.persist()
+    changes = gathered(changes.filter("value is not null")).drop("part").persist()
     try:
-        lines = logs.classify_lines(changes.filter("value is not null").drop("kind", "old_kind"))
-        events = logs.events_of(lines, ["version", *place]).withColumn("route", route_of())
-        _write_batch(gathered(events), f"{store}/events", batch_id, place)
-        rejects = lines.filter("kind = 'reject'").select("file_path", "line_no", "value", "version", *place)
-        _write_batch(gathered(rejects), f"{store}/rejects", batch_id, place)
-        replaced = changes.filter("value is not null and old_version > 0")
-        replaced = replaced.select("file_path", "line_no", F.col("old_version").alias("version"), *place)
-        _write_batch(gathered(replaced), f"{store}/replaced", batch_id, place)
+        # The stream already knows what kind each line is, so only events are parsed here.
+        lines = logs.classify_lines(changes.filter("kind in ('json', 'access')").drop("kind", "old_kind"))
+        _write_batch(logs.events_of(lines, ["version", *place]).withColumn("route", route_of()), f"{store}/events", batch_id, place)
+        rejects = changes.filter("kind = 'reject'").select("file_path", "line_no", "value", "version", *place)
+        _write_batch(rejects, f"{store}/rejects", batch_id, place)
+        replaced = changes.filter("old_version > 0").select("file_path", "line_no", F.col("old_version").alias("version"), *place)
+        _write_batch(replaced, f"{store}/replaced", batch_id, place)
     finally:
         changes.unpersist()
     stored = _read_or_empty(spark, f"{store}/events", EVENTS)
