@@ -10,6 +10,7 @@ from trapline.operators import commands, distinct, frequency, routing
 from trapline.operators.quality import log_quality
 from trapline.sources import logs
 from trapline.streaming import jobs
+from trapline.streaming.lines import line_changes
 
 T0 = datetime.datetime(2026, 3, 2)
 CHUNKS = "conn_id string, seq bigint, received_at timestamp_ntz, chunk binary"
@@ -78,6 +79,12 @@ def test_stream_ingest_equals_batch(spark):
     assert _rows(rejects, ["file_path", "line_no", "value"]) == _rows(logs.mixed_log_rejects(lines), ["file_path", "line_no", "value"])
 
 
+def test_stream_finds_changes_before_it_parses_texts(spark):
+    changes = line_changes(jobs.read_lines_stream(spark, tempfile.mkdtemp(prefix="stream-test-")))
+    plan = changes._jdf.queryExecution().analyzed().toString()
+    assert "FlatMapGroupsInPandasWithState" in plan and "from_json" not in plan
+
+
 def test_stream_quality_equals_batch(spark):
     lines, quality, _ = _run_after_each_shipment(spark, lambda landing, work: jobs.stream_log_quality(spark, landing, work))
     batch = log_quality(lines)

@@ -14,6 +14,7 @@ stored event gives way to the new one.
 
 from __future__ import annotations
 
+import datetime
 import json
 
 import pandas as pd
@@ -29,7 +30,7 @@ from trapline.plans.ingest import gathered
 from trapline.sources import cowrie, logs
 from trapline.sources.schemas import COWRIE_LINES, DECOY_LINES, PAYLOAD_FILES, SHELL_CHUNKS
 from trapline.sources.snapshots import read_or_none
-from trapline.streaming.lines import line_changes
+from trapline.streaming.lines import kind_changes, line_changes
 
 STREAM_EVENT_COLUMNS = [
     "file_path", "line_no", "sensor", "day", "route", "source", "client_ip", "event_type", "honeypot_type",
@@ -90,31 +91,34 @@ def current_rejects(spark: SparkSession, store: str) -> DataFrame:
     return _current(spark, store, "rejects", REJECTS).select("file_path", "line_no", "sensor", "day", "value")
 
 
-def _store(changes: DataFrame, store: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+def _store(spark: SparkSession, changes: DataFrame, store: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Store the new events, rejects and replaced versions of a batch; return its new and its replaced events."""
-    spark, place = changes.sparkSession, ("sensor", "day")
-    changes = gathered(changes.filter("value is not null")).drop("part").persist()
+    place = ("sensor", "day")
+    lines = logs.classify_lines(gathered(changes.filter("value is not null")))
+    # Events do not need their text again.
+    text = F.when(F.col("kind") == "reject", F.col("value")).alias("value")
+    lines = lines.select("file_path", "line_no", *place, "version", "old_version", "kind", "fields", text).persist()
     try:
-        # The stream already knows what kind each line is, so only events are parsed here.
-        lines = logs.classify_lines(changes.filter("kind in ('json', 'access')").drop("kind", "old_kind"))
         _write_batch(logs.events_of(lines, ["version", *place]).withColumn("route", route_of()), f"{store}/events", batch_id, place)
-        rejects = changes.filter("kind = 'reject'").select("file_path", "line_no", "value", "version", *place)
+        rejects = lines.filter("kind = 'reject'").select("file_path", "line_no", "value", "version", *place)
         _write_batch(rejects, f"{store}/rejects", batch_id, place)
-        replaced = changes.filter("old_version > 0").select("file_path", "line_no", F.col("old_version").alias("version"), *place)
+        replaced = lines.filter("old_version > 0").select("file_path", "line_no", F.col("old_version").alias("version"), *place)
         _write_batch(replaced, f"{store}/replaced", batch_id, place)
     finally:
-        changes.unpersist()
+        lines.unpersist()
     stored = _read_or_empty(spark, f"{store}/events", EVENTS)
     gone = _read_or_empty(spark, f"{store}/replaced", REPLACED).filter(F.col("batch_id") == batch_id)
-    same = [stored[c].eqNullSafe(gone[c]) for c in ("sensor", "day", "file_path", "line_no", "version")]
-    return stored.filter(F.col("batch_id") == batch_id), stored.join(gone, same, "left_semi")
+    same = [stored[c] == gone[c] for c in ("file_path", "line_no", "version")]
+    # The path says the day already; comparing days, an unrotated file's among them, leaves the folders of other days unread.
+    day = [F.coalesce(df["day"], F.lit(datetime.date(1970, 1, 1))) for df in (stored, gone)]
+    return stored.filter(F.col("batch_id") == batch_id), stored.join(gone, [*same, day[0] == day[1]], "left_semi")
 
 
 def stream_ingest(spark: SparkSession, landing: str, work: str) -> DataFrame:
     """Ingest arriving decoy lines into ``work``/store; return the stored events."""
 
     def handle(changes: DataFrame, batch_id: int) -> None:
-        _store(changes, f"{work}/store", batch_id)
+        _store(spark, changes, f"{work}/store", batch_id)
 
     _run(line_changes(read_lines_stream(spark, landing)), handle, f"{work}/checkpoint")
     return current_events(spark, f"{work}/store")
@@ -148,7 +152,7 @@ def stream_log_quality(spark: SparkSession, landing: str, work: str) -> DataFram
         _write_batch(new, deltas, batch_id)
         _write_batch(current(), published, batch_id)
 
-    _run(line_changes(read_lines_stream(spark, landing)), handle, f"{work}/checkpoint")
+    _run(kind_changes(read_lines_stream(spark, landing)), handle, f"{work}/checkpoint")
     return current()
 
 
@@ -170,7 +174,7 @@ def stream_frequency_counts(spark: SparkSession, landing: str, work: str, n: int
         return parts[0].union(parts[1])
 
     def handle(changes: DataFrame, batch_id: int) -> None:
-        new, gone = _store(changes, f"{work}/store", batch_id)
+        new, gone = _store(spark, changes, f"{work}/store", batch_id)
         _write_batch(counts(new, 1).union(counts(gone, -1)), deltas, batch_id)
         _write_batch(frequency.with_share(frequency.top_n(current(), n, ["route"]), ["route"]), shares, batch_id)
 
@@ -201,7 +205,7 @@ def _follow_addresses(spark: SparkSession, decoy_landing: str, cowrie_landing: s
             then(_read_or_empty(spark, f"{work}/addresses", ADDRESSES).filter(batch), f"{origin}-{batch_id}")
 
     def decoy(changes: DataFrame, batch_id: int) -> None:
-        new, gone = _store(changes, f"{work}/store", batch_id)
+        new, gone = _store(spark, changes, f"{work}/store", batch_id)
         add(count(new, "client_ip").union(count(gone, "client_ip", -1)), "decoy", batch_id)
 
     def third_party(lines: DataFrame, batch_id: int) -> None:
