@@ -22,11 +22,13 @@ def default_keys(route: str) -> tuple[str, ...]:
     return SSH_KEYS if route == "ssh" else WEB_KEYS
 
 
-def key_pairs(events: DataFrame, keys: list[str] | tuple[str, ...], source: Column | None = None) -> DataFrame:
-    """Unpivot ``keys`` of the ``fields`` map into ``(field, value)`` rows, nulls dropped."""
+def key_pairs(
+    events: DataFrame, keys: list[str] | tuple[str, ...], source: Column | None = None, keep: list[str] | None = None
+) -> DataFrame:
+    """Unpivot ``keys`` of the ``fields`` map into ``(field, value)`` rows after the columns ``keep``, nulls dropped."""
     f = F.col("fields") if source is None else source
     pairs = F.array(*[F.struct(F.lit(k).alias("field"), f.getItem(k).alias("value")) for k in keys])
-    return events.select(F.inline(pairs)).filter(F.col("value").isNotNull())
+    return events.select(*(keep or []), F.inline(pairs)).filter(F.col("value").isNotNull())
 
 
 def count_pairs(pairs: DataFrame, group: list[str] | None = None) -> DataFrame:

@@ -165,13 +165,10 @@ def stream_frequency_counts(spark: SparkSession, landing: str, work: str, n: int
         return d.groupBy("route", "field", "value").agg(F.sum("count").alias("count")).filter("count > 0")
 
     def counts(events: DataFrame, sign: int) -> DataFrame:
-        parts = [
-            frequency.count_pairs(frequency.key_pairs(events.filter(F.col("route") == route), frequency.default_keys(route))).select(
-                F.lit(route).alias("route"), "field", "value", (F.col("count") * sign).alias("count")
-            )
-            for route in (SSH, WEB)
-        ]
-        return parts[0].union(parts[1])
+        keys = {route: frequency.default_keys(route) for route in (SSH, WEB)}
+        pairs = frequency.key_pairs(events, list(dict.fromkeys([*keys[SSH], *keys[WEB]])), keep=["route"])
+        own = F.when(F.col("route") == SSH, F.col("field").isin(*keys[SSH])).otherwise(F.col("field").isin(*keys[WEB]))
+        return frequency.count_pairs(pairs.filter(own), ["route"]).withColumn("count", F.col("count") * sign)
 
     def handle(changes: DataFrame, batch_id: int) -> None:
         new, gone = _store(spark, changes, f"{work}/store", batch_id)
